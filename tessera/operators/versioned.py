@@ -4,10 +4,9 @@ Layout under the table's root folder:
 
 * ``changes/``     row images, partitioned by the table's partition column. Each
                    image carries the ``batch_id`` (version) that wrote it, its
-                   ``change_type`` (insert or update) and the ``attempt`` id of
-                   the write.
-* ``quarantine/``  batch rows set aside because their key repeats inside the
-                   batch and matches existing rows.
+                   ``change_type`` and the ``attempt`` id of the write. Batch
+                   rows set aside (their key repeats inside the batch and
+                   matches existing rows) are kept here as ``quarantine``.
 * ``commits/``     one row per committed version: batch label, parent version,
                    commit time and row counts.
 
@@ -83,10 +82,6 @@ class VersionedTable:
     def _changes(self) -> str:
         return f"{self.root.rstrip('/')}/changes"
 
-    @property
-    def _quarantine(self) -> str:
-        return f"{self.root.rstrip('/')}/quarantine"
-
     @property
     def _commits(self) -> str:
         return f"{self.root.rstrip('/')}/commits"
@@ -168,6 +163,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.change_schema())
         images = self.spark.read.schema(self.change_schema()).parquet(self._changes)
         images = images.filter(F.col("attempt").isin(sorted(set(attempts))))
+        images = images.filter(F.col("change_type") != "quarantine")
         if version is not None:
             images = images.filter(F.col("batch_id") <= F.lit(version))
         return images
@@ -187,33 +183,37 @@ class VersionedTable:
         """The table as it stood at ``timestamp`` (time travel)."""
         return self.read(self.version_at(timestamp), where)
 
-    def quarantine_schema(self) -> T.StructType:
-        return T.StructType(
-            list(self.schema.fields)
-            + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-
     def quarantined(self) -> DataFrame:
-        """Batch rows set aside as conflicting duplicates, with their version."""
+        """Batch rows set aside as conflicting duplicates, with the version that set them aside."""
         attempts = [r.attempt for r in self._commit_rows()]
         if not attempts:
-            return self.spark.createDataFrame([], self.quarantine_schema())
-        held = self.spark.read.schema(self.quarantine_schema()).parquet(self._quarantine)
-        return held.filter(F.col("attempt").isin(attempts))
+            return self.spark.createDataFrame([], self.change_schema()).select(*self.columns, "batch_id")
+        log = self.spark.read.schema(self.change_schema()).parquet(self._changes)
+        held = log.filter(F.col("attempt").isin(sorted(set(attempts))) & (F.col("change_type") == "quarantine"))
+        return held.select(*self.columns, "batch_id")
 
     # Writes ----------------------------------------------------------------
 
-    def pending_batches(self, rows: DataFrame, max_batches: int | None = None) -> list[tuple]:
-        """Labels of the batches in ``rows`` not committed yet, in label order.
+    def _pending(self, rows: DataFrame, max_batches: int | None, commits: list | None = None) -> list[tuple[tuple, int]]:
+        """(label, source row count) of each uncommitted batch in ``rows``, in label order.
 
         One row per batch reaches the driver; a batch is the unit of a commit,
         so their number stays small.
         """
-        done = {tuple(r[c] for c in self.label_cols) for r in self._commit_rows()}
-        labels = [tuple(r) for r in rows.select(*self.label_cols).distinct().orderBy(*self.label_cols).collect()]
-        pending = [lab for lab in labels if lab not in done]
+        commits = self._commit_rows() if commits is None else commits
+        done = {tuple(r[c] for c in self.label_cols) for r in commits}
+        per_label = rows.groupBy(*self.label_cols).agg(F.count(F.lit(1)).alias("_n"))
+        labels = [
+            (tuple(r[c] for c in self.label_cols), r["_n"])
+            for r in per_label.orderBy(*self.label_cols).collect()
+        ]
+        pending = [(lab, n) for lab, n in labels if lab not in done]
         return pending if max_batches is None else pending[: max(max_batches, 0)]
 
+    def pending_batches(self, rows: DataFrame, max_batches: int | None = None) -> list[tuple]:
+        """Labels of the batches in ``rows`` not committed yet, in label order."""
+        return [lab for lab, _ in self._pending(rows, max_batches)]
+
     def apply_batches(self, rows: DataFrame, max_batches: int | None = None) -> DataFrame:
         """Apply every pending batch of ``rows`` in label order, one version per batch.
 
@@ -221,12 +221,15 @@ class VersionedTable:
         label is already committed are skipped, so a rerun after a stop resumes
         with the first uncommitted batch. ``max_batches`` caps how many batches
         this call commits. Returns the new versions' commit rows.
+
+        All pending batches are resolved in one pass and written in one job;
+        their versions then become visible together with one commit-log append.
         """
         commits = self._commit_rows()
         last_id = max((r.batch_id for r in commits), default=0)
         last_time = max((r.committed_at for r in commits), default=None)
         total = max((r.total_rows for r in commits), default=0) if commits else 0
-        pending = self.pending_batches(rows, max_batches)
+        pending = self._pending(rows, max_batches, commits)
         if not pending:
             return self.spark.createDataFrame([], self.commit_schema())
 
@@ -235,25 +238,21 @@ class VersionedTable:
             + [T.StructField("batch_id", T.LongType())]
         )
         ids = self.spark.createDataFrame(
-            [(*lab, last_id + i) for i, lab in enumerate(pending, start=1)], label_schema
+            [(*lab, last_id + i) for i, (lab, _) in enumerate(pending, start=1)], label_schema
         )
         # One row per pending batch: small by construction, so it is broadcast.
         batch_rows = rows.join(F.broadcast(ids), list(self.label_cols), "inner").select(
             *self.columns, "batch_id"
         )
-        seasons = None
-        if self.partition_col in self.keys:
-            seasons = [r[0] for r in batch_rows.select(self.partition_col).distinct().collect()]
-        base = self.read(where=F.col(self.partition_col).isin(seasons) if seasons is not None else None)
+        where = None
+        if self.partition_col in self.keys and self.partition_col in self.label_cols:
+            at = list(self.label_cols).index(self.partition_col)
+            where = F.col(self.partition_col).isin(sorted({lab[at] for lab, _ in pending if lab[at] is not None}))
+        base = self.read(where=where) if commits else None
 
         attempt = uuid.uuid4().hex
-        changes, quarantine = self._fold(base, batch_rows)
-        changes.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-            self.partition_col
-        ).parquet(self._changes)
-        quarantine.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-            self.partition_col
-        ).parquet(self._quarantine)
+        changes = self._fold(base, batch_rows).withColumn("attempt", F.lit(attempt))
+        changes.write.mode("append").partitionBy(self.partition_col).parquet(self._changes)
 
         written = self.spark.read.schema(self.change_schema()).parquet(self._changes).filter(
             F.col("attempt") == attempt
@@ -264,33 +263,23 @@ class VersionedTable:
             .agg(
                 F.count_if(F.col("change_type") == "insert").alias("ins"),
                 F.count_if(F.col("change_type") == "update").alias("upd"),
+                F.count_if(F.col("change_type") == "quarantine").alias("held"),
             )
             .collect()
         }
-        sources = {r.batch_id: r["n"] for r in batch_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        held = {
-            r.batch_id: r["n"]
-            for r in self.spark.read.schema(self.quarantine_schema())
-            .parquet(self._quarantine)
-            .filter(F.col("attempt") == attempt)
-            .groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
 
         now = dt.datetime.now()
         entries = []
-        for i, lab in enumerate(pending, start=1):
+        for i, (lab, n_source) in enumerate(pending, start=1):
             batch_id = last_id + i
             stamp = now if last_time is None or now > last_time else last_time
             stamp = stamp + dt.timedelta(microseconds=i)
             c = counts.get(batch_id)
-            ins = c.ins if c else 0
-            upd = c.upd if c else 0
+            ins, upd, held = (c.ins, c.upd, c.held) if c else (0, 0, 0)
             total += ins
             entries.append(
                 (batch_id, batch_id - 1 if batch_id > 1 else None, *lab, stamp, attempt,
-                 sources.get(batch_id, 0), ins, upd, held.get(batch_id, 0), total)
+                 n_source, ins, upd, held, total)
             )
         log = self._commit(entries)
         if self.name:
@@ -306,8 +295,11 @@ class VersionedTable:
         log.coalesce(1).write.mode("append").parquet(self._commits)
         return log
 
-    def _fold(self, base: DataFrame, batch_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Change images and quarantined rows of all batches in ``batch_rows`` over ``base``."""
+    def _fold(self, base: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
+        """Change images of all batches in ``batch_rows`` over ``base`` (None for an empty table).
+
+        Quarantined batch rows come out too, tagged ``quarantine``; readers skip them.
+        """
         keys = list(self.keys)
         present = keys_present(keys)
         keyed = batch_rows.filter(present)
@@ -315,40 +307,43 @@ class VersionedTable:
             F.count(F.lit(1)).alias("_copies"),
             *[F.first(c).alias(f"_new_{c}") for c in self.set_cols],
         )
-        existing = base.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_existing"))
         order = Window.partitionBy(*keys).orderBy("batch_id")
-        kinds = (
-            events.join(existing, keys, "left")
-            .withColumn("_first", F.row_number().over(order) == 1)
-            .withColumn(
-                "_kind",
-                F.when(F.col("_existing").isNull() & F.col("_first"), F.lit("insert"))
-                .when(F.col("_copies") == 1, F.lit("update"))
-                .otherwise(F.lit("quarantine")),
-            )
+        if base is not None:
+            existing = base.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_existing"))
+            events = events.join(existing, keys, "left")
+        else:
+            events = events.withColumn("_existing", F.lit(None).cast("long"))
+        kinds = events.withColumn("_first", F.row_number().over(order) == 1).withColumn(
+            "_kind",
+            F.when(F.col("_existing").isNull() & F.col("_first"), F.lit("insert"))
+            .when(F.col("_copies") == 1, F.lit("update"))
+            .otherwise(F.lit("quarantine")),
+        )
+        tagged = keyed.join(
+            kinds.filter(F.col("_kind") != "update").select(*keys, "batch_id", "_kind"),
+            [*keys, "batch_id"],
+            "inner",
         )
-        insert_ids = kinds.filter(F.col("_kind") == "insert").select(*keys, "batch_id")
-        inserted = keyed.join(insert_ids, [*keys, "batch_id"], "left_semi")
+        inserted = tagged.filter(F.col("_kind") == "insert")
+        held = tagged.filter(F.col("_kind") == "quarantine")
         free = batch_rows.filter(~present)
 
         # Rows a later update rewrites: existing rows of the key, or the rows its insert added.
-        originals = base.filter(present).select(*self.columns).unionByName(inserted.select(*self.columns))
+        originals = inserted.select(*self.columns)
+        if base is not None:
+            originals = base.filter(present).select(*self.columns).unionByName(originals)
         updates = kinds.filter(F.col("_kind") == "update").select(
             *keys, "batch_id", *[F.col(f"_new_{c}").alias(c) for c in self.set_cols]
         )
         kept_cols = [c for c in self.columns if c not in self.set_cols]
         rewritten = originals.select(*kept_cols).join(updates, keys, "inner")
 
-        changes = (
-            inserted.unionByName(free)
-            .withColumn("change_type", F.lit("insert"))
-            .select(*self.columns, "batch_id", "change_type")
-            .unionByName(
-                rewritten.withColumn("change_type", F.lit("update")).select(
-                    *self.columns, "batch_id", "change_type"
-                )
-            )
+        def shaped(df: DataFrame, kind: str) -> DataFrame:
+            return df.withColumn("change_type", F.lit(kind)).select(*self.columns, "batch_id", "change_type")
+
+        return (
+            shaped(inserted, "insert")
+            .unionByName(shaped(free, "insert"))
+            .unionByName(shaped(rewritten, "update"))
+            .unionByName(shaped(held, "quarantine"))
         )
-        conflict_ids = kinds.filter(F.col("_kind") == "quarantine").select(*keys, "batch_id")
-        quarantine = keyed.join(conflict_ids, [*keys, "batch_id"], "left_semi").select(*self.columns, "batch_id")
-        return changes, quarantine
