@@ -70,6 +70,20 @@ def invoice_date_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_counts(clean: DataFrame) -> DataFrame:
+    """Exact numbers of distinct invoices, products (stock codes), customers and countries.
+
+    Spark expands each row once per distinct column and de-duplicates per
+    (column, value) in the shuffle, so no single task ever holds a whole column.
+    """
+    return clean.agg(
+        F.count_distinct("InvoiceNo").alias("Unique_Invoices"),
+        F.count_distinct("StockCode").alias("Unique_Products"),
+        F.count_distinct("CustomerID").alias("Unique_Customers"),
+        F.count_distinct("Country").alias("Unique_Countries"),
+    )
+
+
 def line_total(df: DataFrame) -> DataFrame:
     """Add ``TotalPrice = Quantity * UnitPrice``, unrounded."""
     return df.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))

@@ -29,6 +29,16 @@ SALARY_SCHEMA = T.StructType(
         T.StructField("team_full_name", T.StringType()),
     ]
 )
+# Headers of the salary workbook's first sheet, in sheet order.
+WORKBOOK_HEADERS = [
+    "Register Value",
+    "Player Name",
+    "Salary in $",
+    "Season Start",
+    "Season End",
+    "Team",
+    "Full Team Name",
+]
 REQUIRED = ["player_name", "salary", "season_start", "season_end"]
 MATCH_KEYS = ["player_name", "season_end", "team"]
 UPDATED = ["salary", "season_start", "team_full_name"]

@@ -33,6 +33,8 @@ def sales_profile_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The full exploratory profile of the clean table, as named DataFrames."""
     return {
         "dataset_overview": profile.dataset_overview(clean),
+        "sample_rows": profile.sample_rows(clean, 10),
+        "distinct_counts": retail.distinct_counts(clean),
         "numeric_summary": profile.numeric_summary(clean, NUMERIC_COLUMNS),
         "null_counts": profile.null_counts(clean),
         "country_sales": retail.country_sales(clean),
@@ -132,6 +134,10 @@ def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.dataset_overview(clean_lines(spark, tables_dir))
 
 
+def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retail.distinct_counts(clean_lines(spark, tables_dir))
+
+
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.numeric_summary(clean_lines(spark, tables_dir), NUMERIC_COLUMNS)
 

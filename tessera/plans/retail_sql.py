@@ -166,3 +166,9 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY Country ORDER BY TotalSpent
              CustomerID ASC) AS INT) AS rank FROM g)
 SELECT Country, rank, CustomerID, TotalOrders, TotalSpent FROM r WHERE rank <= 5
 """
+
+DISTINCT_COUNTS_SQL = _WITH_CLEAN + """
+SELECT COUNT(DISTINCT InvoiceNo) AS Unique_Invoices, COUNT(DISTINCT StockCode) AS Unique_Products,
+       COUNT(DISTINCT CustomerID) AS Unique_Customers, COUNT(DISTINCT Country) AS Unique_Countries
+FROM clean
+"""

@@ -16,6 +16,7 @@ CASES = [
     (retail.dataset_overview, retail_sql.DATASET_OVERVIEW_SQL, False),
     (retail.numeric_summary, retail_sql.NUMERIC_SUMMARY_SQL, False),
     (retail.null_counts, retail_sql.NULL_COUNTS_SQL, False),
+    (retail.distinct_counts, retail_sql.DISTINCT_COUNTS_SQL, False),
     (retail.country_sales, retail_sql.COUNTRY_SALES_SQL, True),
     (retail.product_sales, retail_sql.PRODUCT_SALES_SQL, True),
     (retail.customer_behavior, retail_sql.CUSTOMER_BEHAVIOR_SQL, True),
