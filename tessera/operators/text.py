@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import WORD_PATTERN, kept_tokens
+from tessera.workspace import ensure_checkpoint_dir
 from tessera.operators.topn import top_n
 
 
@@ -124,13 +125,17 @@ def approx_top_terms(
     """The ``n`` most frequent words estimated in one pass with bounded memory per task.
 
     Every task keeps at most ``capacity`` counters (a Misra-Gries summary); the
-    summaries are summed per word across tasks. Each reported count is at most
+    summaries are summed per word across tasks and checkpointed (this runs a
+    job when the function is called). Each reported count is at most
     ``N / (capacity + 1)`` below the true count, N being all kept tokens, which
     the same pass counts exactly. ``tf = count / N``.
     """
     words = kept_words(lines, min_word_length, text_col)
     summaries = words.mapInPandas(_frequent_items(capacity), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    # The merged summary (at most ``capacity`` rows per task) is checkpointed to the
+    # shared folder, so the corpus is summarised once for both the total and the counts.
+    ensure_checkpoint_dir(lines.sparkSession)
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint()
     total = merged.filter(F.col("word").isNull()).agg(F.sum("count")).scalar()
     estimates = merged.filter(F.col("word").isNotNull()).withColumn("tf", F.col("count") / total)
     return top_n(estimates, [F.desc("count"), F.asc("word")], n)
