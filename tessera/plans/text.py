@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import workspace
 from tessera.operators import text
 from tessera.sources import csv as csv_source
-from tessera.sources.tables import read_table, write_parquet
+from tessera.sources.tables import read_table, spread, write_parquet
 from tessera.sources.text import read_corpus
 
 CORPUS = "corpus_lines"
@@ -31,7 +31,7 @@ def run_term_report(
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unknown output format {fmt!r}; use 'csv' or 'parquet'")
-    lines = read_corpus(spark, input_path, input_format)
+    lines = spread(read_corpus(spark, input_path, input_format))
     result = text.top_terms(lines, top, min_length)
     if output:
         workspace.ensure_checkpoint_dir(spark)
@@ -45,7 +45,7 @@ def run_term_report(
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CORPUS)
+    return spread(read_table(spark, tables_dir, CORPUS))
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,18 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     value never lands on a single task.
     """
     df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a few-split input over the cluster's cores before CPU-heavy per-row work.
+
+    A small file stored as one row group is read by one task; when ``df`` has
+    fewer partitions than ``min_partitions`` (default: the cluster's default
+    parallelism) its rows are dealt round-robin into that many. A large input
+    already arrives in many splits and passes through unchanged, with no
+    shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
