@@ -34,6 +34,11 @@ class MergeResult:
     inserted: DataFrame
     updated: DataFrame
     quarantined: DataFrame
+    source: DataFrame
+
+    def source_rows(self) -> int:
+        """Number of rows in the applied batch (runs a count)."""
+        return self.source.count()
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], set_cols: Sequence[str]) -> MergeResult:
@@ -66,4 +71,5 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], set_cols:
         inserted=inserted,
         updated=updated,
         quarantined=quarantined,
+        source=source,
     )

@@ -54,4 +54,9 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Streaming aggregation state (running word counts can reach the whole
+        # vocabulary) lives in RocksDB on local disk instead of executor heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }

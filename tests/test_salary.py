@@ -150,6 +150,7 @@ def test_upsert_rules_on_small_rows(spark):
     ]
     assert_same_rows(spark_rows(result.table), expected)
     assert result.quarantined.count() == 2
+    assert result.source_rows() == 7
     again = upsert(result.table, source.filter(F.col("player_name") != "E"), salary.MATCH_KEYS, salary.UPDATED)
     # A and C now match and are rewritten, D is set aside again, the NULL-team row is inserted again.
     assert again.table.count() == len(expected) + 1
