@@ -10,6 +10,9 @@ Layout under the table's root folder:
 * ``commits/``     one row per committed version: batch label, parent version,
                    commit time and row counts.
 
+* ``bases/``, ``base_log/``  optional compacted images of the whole table at
+                   one version, so reads need not replay the full history.
+
 A version becomes visible only once its commit row exists, and readers only
 read images whose attempt is committed; a load stopped half-way therefore
 leaves nothing visible, and a rerun writes under a new attempt id, so nothing
@@ -158,15 +161,72 @@ class VersionedTable:
 
     def _images(self, version: int | None) -> DataFrame:
         commits = self._commit_rows()
-        attempts = [r.attempt for r in commits if version is None or r.batch_id <= version]
+        target = version if version is not None else max((r.batch_id for r in commits), default=0)
+        attempts = [r.attempt for r in commits if r.batch_id <= target]
         if not attempts:
             return self.spark.createDataFrame([], self.change_schema())
         images = self.spark.read.schema(self.change_schema()).parquet(self._changes)
         images = images.filter(F.col("attempt").isin(sorted(set(attempts))))
-        images = images.filter(F.col("change_type") != "quarantine")
-        if version is not None:
-            images = images.filter(F.col("batch_id") <= F.lit(version))
-        return images
+        images = images.filter((F.col("change_type") != "quarantine") & (F.col("batch_id") <= F.lit(target)))
+        base = self._base_at(target)
+        if base is None:
+            return images
+        base_version, base_attempt = base
+        rows = self.spark.read.schema(self.base_schema()).parquet(self._bases).filter(
+            (F.col("base_version") == F.lit(base_version)) & (F.col("attempt") == F.lit(base_attempt))
+        )
+        as_images = rows.select(
+            *self.columns,
+            F.col("base_version").alias("batch_id"),
+            F.lit("base").alias("change_type"),
+            "attempt",
+        )
+        return as_images.unionByName(images.filter(F.col("batch_id") > F.lit(base_version)))
+
+    # Compaction ------------------------------------------------------------
+
+    @property
+    def _bases(self) -> str:
+        return f"{self.root.rstrip('/')}/bases"
+
+    @property
+    def _base_log(self) -> str:
+        return f"{self.root.rstrip('/')}/base_log"
+
+    def base_schema(self) -> T.StructType:
+        return T.StructType(
+            list(self.schema.fields)
+            + [T.StructField("base_version", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
+
+    def _base_at(self, version: int) -> tuple[int, str] | None:
+        schema = T.StructType([T.StructField("base_version", T.LongType()), T.StructField("attempt", T.StringType())])
+        try:
+            log = self.spark.read.schema(schema).parquet(self._base_log)
+        except AnalysisException:
+            return None
+        row = log.filter(F.col("base_version") <= F.lit(version)).orderBy(F.desc("base_version")).first()
+        return None if row is None else (row.base_version, row.attempt)
+
+    def compact(self, version: int | None = None) -> int:
+        """Store the table at ``version`` (latest when None) as a base image; returns that version.
+
+        Reads of that version and later ones start from the base and apply only
+        the versions after it, so reads stop growing with the length of the
+        history. Older versions stay readable from the change log.
+        """
+        commits = self._commit_rows()
+        if not commits:
+            raise ValueError("the table has no committed version to compact")
+        target = version if version is not None else max(r.batch_id for r in commits)
+        attempt = uuid.uuid4().hex
+        state = self.read(target).withColumn("base_version", F.lit(target).cast("long"))
+        state.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+            self.partition_col
+        ).parquet(self._bases)
+        entry = self.spark.createDataFrame([(target, attempt)], "base_version long, attempt string")
+        entry.coalesce(1).write.mode("append").parquet(self._base_log)
+        return target
 
     def read(self, version: int | None = None, where=None) -> DataFrame:
         """The table at ``version`` (latest when None); ``where`` filters before versions are resolved."""

@@ -171,3 +171,17 @@ def test_workbook_checks_match_reference_sql(spark, sf, query, sql):
 
     d = tables_dir(sf)
     assert_same_rows(spark_rows(query(spark, d)), duckdb_rows(d, getattr(salary_sql, sql), ["salary_workbook"]))
+
+
+def test_compaction_keeps_every_version(spark, scratch):
+    sf = "sf0.01"
+    accepted = salary.conform(spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet"))
+    root = f"{scratch}/compact"
+    table = salary_plans.run_incremental_load(accepted, root, max_batches=30)
+    assert table.compact() == 30
+    salary_plans.run_incremental_load(accepted, root)
+    states, _ = load(_accepted_rows(sf))
+    for version in (12, 30, 31, len(states)):
+        assert_same_rows(spark_rows(table.read(version)), states[version - 1])
+    season = table.read(where=F.col("season_end") == 2016)
+    assert_same_rows(spark_rows(season), [r for r in states[-1] if r[3] == 2016])
