@@ -9,9 +9,9 @@ Layout under the table's root folder:
                    matches existing rows) are kept here as ``quarantine``.
 * ``commits/``     one row per committed version: batch label, parent version,
                    commit time and row counts.
-
-* ``bases/``, ``base_log/``  optional compacted images of the whole table at
-                   one version, so reads need not replay the full history.
+* ``bases/``       optional compacted images of the whole table at one version
+                   (listed in ``base_log/``), so reads need not replay the full
+                   history.
 
 A version becomes visible only once its commit row exists, and readers only
 read images whose attempt is committed; a load stopped half-way therefore

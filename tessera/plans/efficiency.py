@@ -46,6 +46,17 @@ def run_efficiency_ranking(
     return {"ranking": ranking, "summary": eff.ranking_summary(table, top_n)}
 
 
+def read_sources_csv(
+    spark: SparkSession, players_path: str, salaries_path: str, stats_path: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read the register, salary and season-stats exports (CSV, header, inferred types)."""
+    return (
+        csv_source.read_csv(spark, players_path),
+        csv_source.read_csv(spark, salaries_path),
+        csv_source.read_csv(spark, stats_path),
+    )
+
+
 def read_season_stats_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read season statistics exported as CSV (header, inferred types) and take the job's columns."""
     return eff.project_season_stats(csv_source.read_csv(spark, path))
