@@ -239,6 +239,18 @@ class VersionedTable:
         current = keyed.join(latest, [*self.keys, "batch_id"], "left_semi")
         return current.unionByName(images.filter(~present)).select(*self.columns)
 
+    def diff(self, old_version: int, new_version: int | None = None, where=None) -> DataFrame:
+        """Rows added and removed between two versions, as a multiset difference.
+
+        A rewritten row shows up once as ``removed`` (its old values) and once
+        as ``added`` (its new values); a row inserted twice shows up twice.
+        """
+        old = self.read(old_version, where)
+        new = self.read(new_version, where)
+        added = new.exceptAll(old).withColumn("change", F.lit("added"))
+        removed = old.exceptAll(new).withColumn("change", F.lit("removed"))
+        return added.unionByName(removed).select("change", *self.columns)
+
     def as_of(self, timestamp: dt.datetime, where=None) -> DataFrame:
         """The table as it stood at ``timestamp`` (time travel)."""
         return self.read(self.version_at(timestamp), where)

@@ -199,6 +199,16 @@ def salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_salary_history(_raw(spark, tables_dir), root, name=name).table.read()
 
 
+def salary_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the second workbook edition changed: rows added and removed between the
+    version after the last first-edition batch and the final version."""
+    table = _loaded(spark, tables_dir, "salary_diff")
+    last_first = (
+        table.commits().filter(F.col("workbook") == FIRST_EDITION).agg(F.max("batch_id")).first()[0]
+    )
+    return table.diff(last_first or 0)
+
+
 def salary_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load in several sittings (a few batches each) and return the final table.
 

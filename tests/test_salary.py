@@ -1,6 +1,7 @@
 """Versioned salary table against a plain-Python model of the merge rules."""
 
 import datetime as dt
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -185,3 +186,12 @@ def test_compaction_keeps_every_version(spark, scratch):
         assert_same_rows(spark_rows(table.read(version)), states[version - 1])
     season = table.read(where=F.col("season_end") == 2016)
     assert_same_rows(spark_rows(season), [r for r in states[-1] if r[3] == 2016])
+
+
+def test_version_diff_is_a_multiset_difference(loaded):
+    _, _, table, states, stats = loaded
+    old = next(i for i, st_ in enumerate(stats, 1) if st_[0][0] == salary_plans.SECOND_EDITION) - 1
+    diff = spark_rows(table.diff(old))
+    before, after = Counter(states[old - 1]), Counter(states[-1])
+    expected = [("added", *r) for r in (after - before).elements()] + [("removed", *r) for r in (before - after).elements()]
+    assert_same_rows(diff, expected)
