@@ -40,18 +40,39 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def recommended_conf() -> dict[str, str]:
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(
+    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, max_partitions: int = 100_000
+) -> int:
+    """Initial shuffle partitions so each holds about ``target_bytes`` of input.
+
+    Adaptive execution coalesces them at run time when a stage carries less,
+    so erring high costs little while erring low makes tasks spill. The count
+    is capped at ``max_partitions``: column pruning and map-side combining
+    leave shuffles far smaller than the raw input, and every extra partition
+    adds shuffle bookkeeping on every map task.
+    """
+    return min(max_partitions, max(200, -(-int(input_bytes) // target_bytes)))
+
+
+def recommended_conf(input_bytes: int | None = None) -> dict[str, str]:
     """Session settings these jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions and switches joins to broadcast only once a side's real size is
-    known to be small.
+    known to be small. With ``input_bytes`` (the size of the largest input),
+    the shuffle partition count is sized so each partition holds about 256 MiB
+    before coalescing, and file splits target the same size.
     """
-    return {
+    conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
         # Streaming aggregation state (running word counts can reach the whole
@@ -60,3 +81,6 @@ def recommended_conf() -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
     }
+    if input_bytes is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))
+    return conf

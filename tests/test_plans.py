@@ -65,3 +65,13 @@ def test_season_report_prunes_change_log(spark, tmp_path):
 def test_no_python_evaluation(spark, query):
     p = plan(query(spark, tables_dir("sf0.01")))
     assert not any(node in p for node in PYTHON_NODES)
+
+
+def test_partition_sizing():
+    from tessera import workspace
+
+    assert workspace.shuffle_partitions_for(10**6) == 200
+    assert workspace.shuffle_partitions_for(100 * 2**30) == 400
+    assert workspace.shuffle_partitions_for(100 * 2**40) == 100_000
+    conf = workspace.recommended_conf(100 * 2**30)
+    assert conf["spark.sql.shuffle.partitions"] == "400" and conf["spark.sql.adaptive.enabled"] == "true"
