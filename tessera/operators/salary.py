@@ -71,10 +71,9 @@ def conform(raw: DataFrame) -> DataFrame:
 
 
 def rejects(raw: DataFrame, id_col: str = "register_value") -> DataFrame:
-    """Rows missing a required field, with the missing field names joined by commas."""
-    ids = raw.select(F.col(id_col), *[c for c in raw.columns if c != id_col])
-    typed = normalize_headers(ids.withColumnRenamed(id_col, "_row_id"))
-    typed = typed.select(
+    """Rows missing a required field: their id, workbook, and the missing fields joined by commas."""
+    norm = normalize_headers(raw.withColumnRenamed(id_col, "_row_id"))
+    typed = norm.select(
         "_row_id", "workbook", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALARY_SCHEMA.fields]
     )
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])

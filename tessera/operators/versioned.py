@@ -162,13 +162,19 @@ class VersionedTable:
     def _images(self, version: int | None) -> DataFrame:
         commits = self._commit_rows()
         target = version if version is not None else max((r.batch_id for r in commits), default=0)
-        attempts = [r.attempt for r in commits if r.batch_id <= target]
-        if not attempts:
-            return self.spark.createDataFrame([], self.change_schema())
-        images = self.spark.read.schema(self.change_schema()).parquet(self._changes)
-        images = images.filter(F.col("attempt").isin(sorted(set(attempts))))
-        images = images.filter((F.col("change_type") != "quarantine") & (F.col("batch_id") <= F.lit(target)))
         base = self._base_at(target)
+        after = base[0] if base is not None else 0
+        # Only versions after the newest base are read from the change log.
+        attempts = sorted({r.attempt for r in commits if after < r.batch_id <= target})
+        images = self.spark.createDataFrame([], self.change_schema())
+        if attempts:
+            log = self.spark.read.schema(self.change_schema()).parquet(self._changes)
+            images = log.filter(
+                F.col("attempt").isin(attempts)
+                & (F.col("change_type") != "quarantine")
+                & (F.col("batch_id") > F.lit(after))
+                & (F.col("batch_id") <= F.lit(target))
+            )
         if base is None:
             return images
         base_version, base_attempt = base
@@ -181,7 +187,7 @@ class VersionedTable:
             F.lit("base").alias("change_type"),
             "attempt",
         )
-        return as_images.unionByName(images.filter(F.col("batch_id") > F.lit(base_version)))
+        return as_images.unionByName(images)
 
     # Compaction ------------------------------------------------------------
 
