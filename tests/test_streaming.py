@@ -9,7 +9,9 @@ import pytest
 from tessera.operators import retail, salary
 from tessera.operators import text as text_ops
 from tessera.plans import salary as salary_plans
-from tessera.streaming import jobs
+from pyspark.sql import types as T
+
+from tessera.streaming import jobs, running_totals
 from tessera.streaming.sources import stream_parquet
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
@@ -62,10 +64,14 @@ def test_word_count_stream_equals_batch_counts(spark, scratch):
     table = _shuffled("corpus_lines")
     schema = spark.read.parquet(f"{tables_dir('sf0.01')}/corpus_lines.parquet").schema
     land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
-    _land(table, land, 3, 0, 1)
+    _land(table, land, 4, 0, 1)
     stream = stream_parquet(spark, land, schema, max_files_per_trigger=1)
     jobs.run_word_count_stream(stream, out, ck)
-    _land(table, land, 3, 1, 3)
+    _land(table, land, 4, 1, 3)
+    jobs.run_word_count_stream(stream, out, ck)
+    counts_schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()), T.StructField("batch_id", T.LongType())])
+    assert running_totals.compact_totals(spark, out, counts_schema, ["word"]) is not None
+    _land(table, land, 4, 3, 4)
     result = jobs.run_word_count_stream(stream, out, ck)
     expected = text_ops.word_counts(spark.read.parquet(f"{tables_dir('sf0.01')}/corpus_lines.parquet"))
     assert_same_rows(spark_rows(result), spark_rows(expected))
