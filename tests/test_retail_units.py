@@ -188,3 +188,22 @@ def test_customer_report_round_trips(spark, scratch):
     assert_same_rows(spark_rows(back), spark_rows(retail.customer_statistics(clean)), rel=0)
     header = [p for p in (__import__("pathlib").Path(scratch) / "report").glob("part-*.csv")][0].read_text().splitlines()[0]
     assert header == "CustomerID,TotalOrders,TotalSpent,AverageOrderValue"
+
+
+def test_labelled_profile_holds_every_report(spark):
+    import json
+
+    from tests.conftest import tables_dir
+
+    clean = retail_plans.clean_lines(spark, tables_dir("sf0.01"))
+    tables = retail_plans.sales_profile_tables(clean)
+    labelled = retail_plans.as_labelled_rows(tables)
+    by_table = {}
+    for name, row in spark_rows(labelled):
+        by_table.setdefault(name, []).append(json.loads(row))
+    for name, df in tables.items():
+        if name == "sample_rows":
+            assert len(by_table[name]) == 10
+            continue
+        expected = [r.asDict() for r in df.collect()]
+        assert len(by_table[name]) == len(expected), name

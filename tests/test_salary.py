@@ -195,3 +195,43 @@ def test_version_diff_is_a_multiset_difference(loaded):
     before, after = Counter(states[old - 1]), Counter(states[-1])
     expected = [("added", *r) for r in (after - before).elements()] + [("removed", *r) for r in (before - after).elements()]
     assert_same_rows(diff, expected)
+
+
+def _season_order(rows):
+    return sorted(rows, key=lambda r: (-r[1], r[0], r[4] is None, r[4] or ""))
+
+
+def test_season_reports_match_model(loaded):
+    sf, accepted, table, states, _ = loaded
+    final = states[-1]
+    season = [r for r in final if r[3] == 2016]
+    got = spark_rows(salary_plans.season_salaries(table, 2016))
+    assert_same_rows(got, season)
+    assert [r[1] for r in got] == sorted((r[1] for r in season), reverse=True)
+    top = spark_rows(salary_plans.top_paid(table, 2016, 10))
+    expected_top = sorted(season, key=lambda r: (-r[1], r[0], r[4] is None, r[4] or "", r[5] is None, r[5] or ""))[:10]
+    assert top == [(r[0], r[1], r[4], r[5], r[3]) for r in expected_top]
+
+
+def test_salary_counts_match_model(spark, loaded):
+    sf, accepted, table, states, _ = loaded
+    raw = spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet")
+    rows = _accepted_rows(sf)
+    seasons = {r[3] for r in rows}
+    (got,) = spark_rows(salary_plans.salary_counts(raw, accepted, table.read()))
+    assert got == (
+        raw.count(), len(rows), len(seasons), min(seasons), max(seasons),
+        len(states[-1]), sum(1 for r in states[-1] if r[3] == 2016),
+    )
+
+
+def test_salary_history_job(spark, scratch):
+    sf = "sf0.01"
+    raw = spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet")
+    result = salary_plans.run_salary_history(raw, f"{scratch}/hist", name="salary_test_db.salaries")
+    states, stats = load(_accepted_rows(sf))
+    assert_same_rows(spark_rows(result.table.read()), states[-1])
+    assert set(result.reports) == {"season_salaries", "top_paid", "history", "snapshots", "counts"}
+    assert result.reports["history"].count() == len(stats)
+    assert spark.read.parquet(f"{scratch}/hist/rejects").count() == 12
+    assert spark.catalog.tableExists("salary_test_db.salaries")
