@@ -4,7 +4,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from tessera.operators import retail, salary
 from tessera.operators import text as text_ops
