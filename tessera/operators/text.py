@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.tokens import WORD_PATTERN, kept_tokens
+from tessera.functions.tokens import WORD_PATTERN, kept_tokens, tokens
 from tessera.workspace import ensure_checkpoint_dir
 from tessera.operators.topn import top_n
 
@@ -40,8 +40,14 @@ def corpus_tokens(
 def kept_words(
     lines: DataFrame, min_word_length: int = 4, text_col: str = "text", pattern: str = WORD_PATTERN
 ) -> DataFrame:
-    """One row per kept token occurrence, in a single column ``word``."""
-    return lines.select(F.explode(kept_tokens(text_col, min_word_length, pattern)).alias("word"))
+    """One row per kept token occurrence, in a single column ``word``.
+
+    Every token is exploded and the length test is an ordinary row filter,
+    which stays inside whole-stage code generation (an array ``filter`` with a
+    lambda does not).
+    """
+    words = lines.select(F.explode(tokens(text_col, pattern)).alias("word"))
+    return words.filter(F.length("word") >= F.lit(min_word_length))
 
 
 def word_counts(lines: DataFrame, min_word_length: int = 4, text_col: str = "text") -> DataFrame:
