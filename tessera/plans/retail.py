@@ -9,6 +9,7 @@ cleaning filter into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import workspace
 from tessera.operators import profile, retail
@@ -20,6 +21,13 @@ RAW_TABLE = "invoice_lines"
 NUMERIC_COLUMNS = ["Quantity", "UnitPrice", "TotalPrice"]
 
 
+def _report_order(name: str):
+    """Reading order of a saved analytics report."""
+    if name == "top_products":
+        return [F.desc("TotalQuantitySold"), F.asc("StockCode"), F.asc_nulls_last("Description")]
+    return [F.desc("TotalSpent"), F.asc("CustomerID")]
+
+
 # Jobs ---------------------------------------------------------------------
 
 
@@ -52,20 +60,28 @@ def run_sales_analytics(
 ) -> dict[str, DataFrame]:
     """Top products and customer statistics; saved as Parquet and CSV under ``output_dir`` if given.
 
-    The top-products report is small and goes to one file; customer statistics
-    are written by every task in parallel.
+    Each report is computed once: it is written as Parquet, and the CSV copy
+    is made from the written table rather than from the sales lines again. The
+    top-products report is small and goes to one file; customer statistics are
+    written by every task in parallel.
     """
     tables = {
         "top_products": retail.top_products(clean, top_n),
         "customer_statistics": retail.customer_statistics(clean),
     }
-    if output_dir:
-        base = output_dir.rstrip("/")
-        write_parquet(tables["top_products"], f"{base}/top_products_parquet", single_file=True)
-        csv_source.write_csv(tables["top_products"], f"{base}/top_products_csv", single_file=True)
-        write_parquet(tables["customer_statistics"], f"{base}/customer_stats_parquet")
-        csv_source.write_csv(tables["customer_statistics"], f"{base}/customer_stats_csv")
-    return tables
+    if not output_dir:
+        return tables
+    base = output_dir.rstrip("/")
+    spark = clean.sparkSession
+    saved = {}
+    for name, df in tables.items():
+        single = name == "top_products"
+        write_parquet(df, f"{base}/{name}_parquet", single_file=single)
+        # Reading files back does not keep row order; re-sort the small stored report.
+        stored = read_parquet(spark, f"{base}/{name}_parquet").orderBy(*_report_order(name))
+        csv_source.write_csv(stored, f"{base}/{name}_csv", single_file=single)
+        saved[name] = stored
+    return saved
 
 
 def write_customer_report(clean: DataFrame, path: str) -> DataFrame:

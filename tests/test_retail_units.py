@@ -207,3 +207,16 @@ def test_labelled_profile_holds_every_report(spark):
             continue
         expected = [r.asDict() for r in df.collect()]
         assert len(by_table[name]) == len(expected), name
+
+
+def test_analytics_reports_saved_in_both_formats(spark, scratch):
+    from tests.conftest import tables_dir
+
+    clean = retail_plans.clean_lines(spark, tables_dir("sf0.01"))
+    saved = retail_plans.run_sales_analytics(clean, f"{scratch}/results")
+    stats = spark_rows(retail.customer_statistics(clean))
+    assert_same_rows(spark_rows(saved["customer_statistics"]), stats, ordered=True)
+    back = csv_source.read_csv(spark, f"{scratch}/results/customer_statistics_csv", schema=retail.customer_statistics(clean).schema)
+    assert_same_rows(spark_rows(back), stats, ordered=True, rel=0)
+    top = csv_source.read_csv(spark, f"{scratch}/results/top_products_csv")
+    assert [str(r[0]) for r in top.collect()] == [r[0] for r in spark_rows(retail.top_products(clean, 5))]
