@@ -159,8 +159,8 @@ class VersionedTable:
 
     # Reads -----------------------------------------------------------------
 
-    def _images(self, version: int | None) -> DataFrame:
-        commits = self._commit_rows()
+    def _images(self, version: int | None, commits: list | None = None) -> DataFrame:
+        commits = self._commit_rows() if commits is None else commits
         target = version if version is not None else max((r.batch_id for r in commits), default=0)
         base = self._base_at(target)
         after = base[0] if base is not None else 0
@@ -234,9 +234,12 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self._base_log)
         return target
 
-    def read(self, version: int | None = None, where=None) -> DataFrame:
-        """The table at ``version`` (latest when None); ``where`` filters before versions are resolved."""
-        images = self._images(version)
+    def read(self, version: int | None = None, where=None, commits: list | None = None) -> DataFrame:
+        """The table at ``version`` (latest when None); ``where`` filters before versions are resolved.
+
+        ``commits`` may pass commit-log rows the caller has already read.
+        """
+        images = self._images(version, commits)
         if where is not None:
             images = images.filter(where)
         present = keys_present(self.keys)
@@ -326,7 +329,7 @@ class VersionedTable:
         if self.partition_col in self.keys and self.partition_col in self.label_cols:
             at = list(self.label_cols).index(self.partition_col)
             where = F.col(self.partition_col).isin(sorted({lab[at] for lab, _ in pending if lab[at] is not None}))
-        base = self.read(where=where) if commits else None
+        base = self.read(where=where, commits=commits) if commits else None
 
         attempt = uuid.uuid4().hex
         changes = self._fold(base, batch_rows).withColumn("attempt", F.lit(attempt))
