@@ -42,6 +42,9 @@ from pyspark.errors import AnalysisException
 
 from tessera.operators.upsert import keys_present
 
+# Above this many pending batches the batch-id table is joined without a broadcast.
+MAX_BROADCAST_BATCHES = 100_000
+
 COMMIT_FIELDS = [
     ("batch_id", T.LongType()),
     ("parent_id", T.LongType()),
@@ -321,8 +324,9 @@ class VersionedTable:
         ids = self.spark.createDataFrame(
             [(*lab, last_id + i) for i, (lab, _) in enumerate(pending, start=1)], label_schema
         )
-        # One row per pending batch: small by construction, so it is broadcast.
-        batch_rows = rows.join(F.broadcast(ids), list(self.label_cols), "inner").select(
+        # One row per pending batch; broadcast only while that count is checked to be small.
+        ids_side = F.broadcast(ids) if len(pending) <= MAX_BROADCAST_BATCHES else ids
+        batch_rows = rows.join(ids_side, list(self.label_cols), "inner").select(
             *self.columns, "batch_id"
         )
         where = None
