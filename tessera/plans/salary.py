@@ -92,15 +92,17 @@ def salary_counts(raw: DataFrame, accepted: DataFrame, table: DataFrame, season:
 
 
 def as_of_point(table: VersionedTable, edition: str = SECOND_EDITION, last_season: int = 2005):
-    """Commit time of the last ``edition`` batch up to ``last_season``, else of the last first-edition batch."""
-    log = table.commits()
-    pick = log.filter((F.col("workbook") == edition) & (F.col("season_end") <= last_season))
-    row = pick.orderBy(F.desc("batch_id")).select("committed_at").first()
-    if row is None:
-        row = log.filter(F.col("workbook") == FIRST_EDITION).orderBy(F.desc("batch_id")).select("committed_at").first()
-    if row is None:
+    """Commit time of the last ``edition`` batch up to ``last_season``, else of the last first-edition batch.
+
+    The commit log has one small row per version, so it is searched on the driver.
+    """
+    commits = table.commits().collect()
+    picked = [c for c in commits if c.workbook == edition and c.season_end <= last_season]
+    if not picked:
+        picked = [c for c in commits if c.workbook == FIRST_EDITION]
+    if not picked:
         raise ValueError("the salary table has no commit to read back to")
-    return row.committed_at
+    return max(picked, key=lambda c: c.batch_id).committed_at
 
 
 @dataclass
