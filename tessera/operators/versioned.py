@@ -230,6 +230,10 @@ class VersionedTable:
         target = version if version is not None else max(r.batch_id for r in commits)
         attempt = uuid.uuid4().hex
         state = self.read(target).withColumn("base_version", F.lit(target).cast("long"))
+        # Range-partitioned by (partition column, keys): each task writes a slice of
+        # folders, and a large partition value still splits across tasks.
+        spread = [k for k in self.keys if k != self.partition_col]
+        state = state.repartitionByRange(self.partition_col, *spread)
         state.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
             self.partition_col
         ).parquet(self._bases)
@@ -336,6 +340,8 @@ class VersionedTable:
         base = self.read(where=where, commits=commits) if commits else None
 
         attempt = uuid.uuid4().hex
+        # Written straight from the fold, in one pass; compact() later rewrites the
+        # table into range-partitioned files.
         changes = self._fold(base, batch_rows).withColumn("attempt", F.lit(attempt))
         changes.write.mode("append").partitionBy(self.partition_col).parquet(self._changes)
 

@@ -27,7 +27,8 @@ def run_efficiency_table(
     register: DataFrame, salaries: DataFrame, stats: DataFrame, output_path: str
 ) -> DataFrame:
     """Write the efficiency table at ``output_path``, one folder per season; return it read back."""
-    write_partitioned(eff.efficiency_rows(register, salaries, stats), output_path, "season_year")
+    rows = eff.efficiency_rows(register, salaries, stats)
+    write_partitioned(rows, output_path, "season_year", spread_cols=("Player",))
     return read_parquet(register.sparkSession, output_path)
 
 

@@ -25,13 +25,20 @@ def write_parquet(df: DataFrame, path: str, *, single_file: bool = False) -> Non
     out.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, spread_cols: tuple[str, ...] = ()
+) -> None:
     """Write ``df`` as a Parquet table with one folder per value of ``partition_col``.
 
-    The whole table is replaced. Rows are not shuffled first: every task writes
-    its own file into each folder it holds rows for, so one large partition
-    value never lands on a single task.
+    The whole table is replaced. With ``spread_cols`` the rows are first
+    range-partitioned by (``partition_col``, *``spread_cols``): each task then
+    holds a contiguous slice of partition values and writes one or two
+    folders instead of a file into every folder, while a large partition value
+    still splits across several tasks along the spread columns. Without them
+    every task writes its own file into each folder it holds rows for.
     """
+    if spread_cols:
+        df = df.repartitionByRange(partition_col, *spread_cols)
     df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
