@@ -1,7 +1,7 @@
 """Efficiency jobs: build the season-partitioned efficiency table, then rank best value per season.
 
-``run_efficiency_table`` writes the table with one folder per season, replacing
-it. The ranking jobs read it back, so a filter on ``season_year`` prunes whole
+``run_efficiency_table`` writes the table with one folder per season, as a
+new table (a rebuild goes to a new folder). The ranking jobs read it back, so a filter on ``season_year`` prunes whole
 folders and the per-season ranking trims rows before its shuffle.
 """
 

@@ -32,7 +32,7 @@ def _report_order(name: str):
 
 
 def run_sales_ingest(raw: DataFrame, output_path: str) -> DataFrame:
-    """Clean raw lines, write them as a Parquet table at ``output_path`` (replacing it), read back."""
+    """Clean raw lines, write them as a new Parquet table at ``output_path``, and read it back."""
     write_parquet(retail.clean_sales(raw), output_path)
     return read_parquet(raw.sparkSession, output_path)
 
@@ -85,7 +85,7 @@ def run_sales_analytics(
 
 
 def write_customer_report(clean: DataFrame, path: str) -> DataFrame:
-    """Write customer statistics as a CSV report with a header (replacing ``path``); read it back."""
+    """Write customer statistics as a CSV report with a header into the new folder ``path``; read it back."""
     stats = retail.customer_statistics(clean)
     csv_source.write_csv(stats, path)
     return csv_source.read_csv(clean.sparkSession, path, schema=stats.schema)

@@ -23,7 +23,7 @@ def run_term_report(
     fmt: str = "csv",
     input_format: str = "text",
 ) -> DataFrame:
-    """Top terms of the corpus at ``input_path``; written to ``output`` in one file if any exist.
+    """Top terms of the corpus at ``input_path``; written to the new folder ``output`` in one file if any exist.
 
     ``fmt`` is ``csv`` (with a header line) or ``parquet``. The small result is
     checkpointed to the shared folder, so the corpus is scanned once even though

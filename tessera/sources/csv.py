@@ -66,13 +66,14 @@ def write_csv(
     single_file: bool = False,
     encoding: str = "UTF-8",
 ) -> None:
-    """Write ``df`` as CSV with a header into the folder ``path``, replacing it.
+    """Write ``df`` as CSV with a header into the new folder ``path``.
 
+    Fails if ``path`` already holds data (nothing is ever deleted);
     ``single_file`` writes one file through one task, for small reports.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("encoding", encoding)

@@ -16,21 +16,24 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing it.
+    """Write ``df`` as a new Parquet table at ``path``.
 
-    ``single_file`` funnels the rows through one task; use it only for small
-    results such as a top-N report.
+    The write fails if ``path`` already holds data: jobs never delete what they
+    did not create, so each run writes to a new folder (see
+    ``tessera.workspace.run_dir``) and readers move to it. ``single_file``
+    funnels the rows through one task; use it only for small results such as
+    a top-N report.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned(
     df: DataFrame, path: str, partition_col: str, spread_cols: tuple[str, ...] = ()
 ) -> None:
-    """Write ``df`` as a Parquet table with one folder per value of ``partition_col``.
+    """Write ``df`` as a new Parquet table with one folder per value of ``partition_col``.
 
-    The whole table is replaced. With ``spread_cols`` the rows are first
+    Like ``write_parquet`` it never replaces existing data. With ``spread_cols`` the rows are first
     range-partitioned by (``partition_col``, *``spread_cols``): each task then
     holds a contiguous slice of partition values and writes one or two
     folders instead of a file into every folder, while a large partition value
@@ -39,7 +42,7 @@ def write_partitioned(
     """
     if spread_cols:
         df = df.repartitionByRange(partition_col, *spread_cols)
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -74,7 +74,6 @@ def recommended_conf(input_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
-        "spark.sql.sources.partitionOverwriteMode": "static",
         # Streaming aggregation state (running word counts can reach the whole
         # vocabulary) lives in RocksDB on local disk instead of executor heap.
         "spark.sql.streaming.stateStore.providerClass": (
