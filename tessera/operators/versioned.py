@@ -125,17 +125,37 @@ class VersionedTable:
 
     # Versions --------------------------------------------------------------
 
-    def commits(self) -> DataFrame:
-        """The commit log: one row per version, in version order."""
+    def _logged_rows(self) -> list:
+        """Every row of the commit log as written, including those of losing writers."""
         try:
             log = self.spark.read.schema(self.commit_schema()).parquet(self._commits)
         except AnalysisException:
-            log = self.spark.createDataFrame([], self.commit_schema())
-        return log.orderBy("batch_id")
+            return []
+        return log.collect()
 
     def _commit_rows(self) -> list:
-        """Committed versions as driver-side rows; one small row per version."""
-        return self.commits().collect()
+        """Committed versions as driver-side rows, in version order; one small row per version.
+
+        Two loads that run at the same time both start from the last committed
+        version, so both claim the next version number. The claim committed
+        first wins; every version of the other load's attempt is void, and its
+        images stay invisible. Rerunning that load applies its batches on top.
+        """
+        rows = self._logged_rows()
+        attempts: dict[str, list] = {}
+        for r in rows:
+            attempts.setdefault(r.attempt, []).append(r)
+        claimed: dict[int, object] = {}
+        # Attempts in the order they committed; one is accepted only if no accepted
+        # attempt already holds any of its version numbers.
+        for group in sorted(attempts.values(), key=lambda g: (min(r.committed_at for r in g), g[0].attempt)):
+            if all(r.batch_id not in claimed for r in group):
+                claimed.update((r.batch_id, r) for r in group)
+        return [claimed[b] for b in sorted(claimed)]
+
+    def commits(self) -> DataFrame:
+        """The commit log: one row per committed version, in version order."""
+        return self.spark.createDataFrame(self._commit_rows(), self.commit_schema())
 
     def history(self) -> DataFrame:
         """Versions with their parent, batch label and commit time."""

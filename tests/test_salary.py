@@ -235,3 +235,23 @@ def test_salary_history_job(spark, scratch):
     assert result.reports["history"].count() == len(stats)
     assert spark.read.parquet(f"{scratch}/hist/rejects").count() == 12
     assert spark.catalog.tableExists("salary_test_db.salaries")
+
+
+def test_racing_loads_keep_one_consistent_history(spark, scratch, monkeypatch):
+    sf = "sf0.01"
+    accepted = salary.conform(spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet"))
+    first_edition = accepted.filter(F.col("workbook") == salary_plans.FIRST_EDITION)
+    root = f"{scratch}/race"
+    winner = salary_plans.salary_table(spark, root)
+    loser = salary_plans.salary_table(spark, root)
+    seen_before = loser._commit_rows()
+    winner.apply_batches(first_edition, max_batches=4)
+    # The loser read the commit log before the winner committed, as a concurrent load would.
+    monkeypatch.setattr(loser, "_logged_rows", lambda: list(seen_before))
+    loser.apply_batches(first_edition, max_batches=6)
+    monkeypatch.undo()
+    assert [r[0] for r in spark_rows(winner.history())] == [1, 2, 3, 4]
+    salary_plans.run_incremental_load(accepted, root)
+    states, _ = load(_accepted_rows(sf))
+    assert_same_rows(spark_rows(winner.read()), states[-1])
+    assert [r[0] for r in spark_rows(winner.history())] == list(range(1, len(states) + 1))
