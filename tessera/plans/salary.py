@@ -143,8 +143,15 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary.conform(_raw(spark, tables_dir))
 
 
+def _run_table(spark: SparkSession, job: str) -> tuple[str, str]:
+    """A new folder for one run's salary table and a catalog name for it."""
+    root = workspace.run_dir(spark, job)
+    return root, f"salary_db.salaries_{root.rsplit('-', 1)[-1]}"
+
+
 def _loaded(spark: SparkSession, tables_dir: str, job: str) -> VersionedTable:
-    return run_incremental_load(_accepted(spark, tables_dir), workspace.run_dir(spark, job))
+    root, name = _run_table(spark, job)
+    return run_incremental_load(_accepted(spark, tables_dir), root, name=name)
 
 
 def salary_workbook_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,8 +203,7 @@ def salary_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = workspace.run_dir(spark, "salary_history")
-    name = f"salary_db.salaries_{root.rsplit('-', 1)[-1]}"
+    root, name = _run_table(spark, "salary_history")
     return run_salary_history(_raw(spark, tables_dir), root, name=name).table.read()
 
 
