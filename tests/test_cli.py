@@ -27,3 +27,24 @@ def test_salary_and_retail_jobs(spark, scratch, capsys):
     main(["retail", "--input", f"{d}/invoice_lines.parquet", "--work-dir", f"{scratch}/retail", "--tasks", "ingest,analytics"])
     out = capsys.readouterr().out
     assert "== history" in out and "== top_products" in out
+
+
+def test_salary_job_from_workbook_files(spark, scratch, capsys):
+    from tests.test_workbook import _book
+
+    # Made-up salary sheets: one season in each of two editions.
+    shared = ["Register Value", "Player Name", "Salary in $", "Season Start", "Season End", "Team", "Full Team Name", "Ann", "Bo", "Kings"]
+    header = "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEFG"))
+
+    def row(r, reg, name_idx, salary):
+        return (f'<row r="{r}"><c r="A{r}"><v>{reg}</v></c><c r="B{r}" t="s"><v>{name_idx}</v></c>'
+                f'<c r="C{r}"><v>{salary}</v></c><c r="D{r}"><v>1990</v></c><c r="E{r}"><v>1991</v></c>'
+                f'<c r="F{r}" t="s"><v>9</v></c><c r="G{r}" t="s"><v>9</v></c></row>')
+
+    books = Path(scratch) / "books"
+    books.mkdir()
+    _book(books / "salaries_edition_1.xlsx", f'<row r="1">{header}</row>' + row(2, 1, 7, 100) + row(3, 2, 8, 200), shared)
+    _book(books / "salaries_edition_2.xlsx", f'<row r="1">{header}</row>' + row(2, 3, 7, 150), shared)
+    main(["salary", "--input", str(books), "--workbooks", "--table", f"{scratch}/salary", "--season", "1991"])
+    out = capsys.readouterr().out
+    assert "== season_salaries" in out and "150" in out
