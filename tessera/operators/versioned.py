@@ -271,9 +271,12 @@ class VersionedTable:
             images = images.filter(where)
         present = keys_present(self.keys)
         keyed = images.filter(present)
-        latest = keyed.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-        current = keyed.join(latest, [*self.keys, "batch_id"], "left_semi")
-        return current.unionByName(images.filter(~present)).select(*self.columns)
+        latest = keyed.groupBy(*self.keys).agg(F.max("batch_id").alias("_latest"))
+        # Joined on the keys alone (one latest row per key), the aggregate keeps its
+        # partitioning and only the images are shuffled. ``>=`` equals ``==`` here
+        # (``_latest`` is the maximum) but is not folded into the join keys.
+        current = keyed.join(latest, list(self.keys), "inner").filter(F.col("batch_id") >= F.col("_latest"))
+        return current.unionByName(images.filter(~present), allowMissingColumns=True).select(*self.columns)
 
     def diff(self, old_version: int, new_version: int | None = None, where=None) -> DataFrame:
         """Rows added and removed between two versions, as a multiset difference.
