@@ -81,66 +81,80 @@ def _stored_table(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def project_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register ids and names."""
     return eff.project_players(read_table(spark, tables_dir, PLAYERS))
 
 
 def project_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed salary rows."""
     return eff.project_salaries(read_table(spark, tables_dir, SALARIES))
 
 
 def project_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed season statistics."""
     return eff.project_season_stats(read_table(spark, tables_dir, STATS))
 
 
 def join_salary_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary rows with player names."""
     return eff.join_salary_names(project_salaries(spark, tables_dir), project_players(spark, tables_dir))
 
 
 def join_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named salary rows matched to same-season stats by name."""
     return eff.join_season_stats(
         join_salary_names(spark, tables_dir), project_season_stats(spark, tables_dir)
     )
 
 
 def efficiency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched rows with efficiency and cost per efficiency, unfiltered."""
     return eff.efficiency_scores(join_season_stats(spark, tables_dir))
 
 
 def efficiency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored season-partitioned table, in its column order."""
     path = _stored_table(spark, tables_dir, "efficiency_table")
     return read_parquet(spark, path).select(*eff.TABLE_COLUMNS)
 
 
 def join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at each stage of the job."""
     return eff.join_audit(*_sources(spark, tables_dir))
 
 
 def efficiency_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-value rows per season, by season and rank."""
     path = _stored_table(spark, tables_dir, "efficiency_ranking")
     return run_efficiency_ranking(spark, path, 5)["ranking"]
 
 
 def top_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-value rows per season."""
     path = _stored_table(spark, tables_dir, "top_per_season")
     return eff.top_per_season(read_parquet(spark, path), 3)
 
 
 def ranking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons, records and selected rows of the top-five ranking."""
     path = _stored_table(spark, tables_dir, "ranking_summary")
     return run_efficiency_ranking(spark, path, 5)["summary"]
 
 
 def distinct_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons present in the table, ascending."""
     path = _stored_table(spark, tables_dir, "distinct_seasons")
     return eff.distinct_seasons(read_parquet(spark, path))
 
 
 def season_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of season 2000, read from its folder only."""
     path = _stored_table(spark, tables_dir, "season_slice")
     return eff.season_slice(read_parquet(spark, path), 2000)
 
 
 def efficiency_task_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, rank and summarise in one run, as labelled rows."""
     base = workspace.run_dir(spark, "efficiency_all")
     run_efficiency_table(*_sources(spark, tables_dir), f"{base}/efficiency")
     results = run_efficiency_ranking(spark, f"{base}/efficiency", 5, f"{base}/top_players")

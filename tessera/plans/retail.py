@@ -113,114 +113,141 @@ def run_retail_tasks(
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw invoice lines table."""
     return read_table(spark, tables_dir, RAW_TABLE)
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean sales lines derived lazily from the raw table."""
     return retail.clean_sales(raw_lines(spark, tables_dir))
 
 
 def sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines written as a new Parquet table and read back."""
     return run_sales_ingest(
         raw_lines(spark, tables_dir), f"{workspace.run_dir(spark, 'sales_ingest')}/clean_sales"
     )
 
 
 def invoice_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw date text with its parsed time and line count."""
     return retail.invoice_date_audit(raw_lines(spark, tables_dir))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice total per (customer, invoice)."""
     return retail.order_totals(clean_lines(spark, tables_dir))
 
 
 def customer_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer invoices, spend and mean invoice total, biggest spenders first."""
     return retail.customer_statistics(clean_lines(spark, tables_dir))
 
 
 def customer_statistics_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted means of the customer statistics."""
     return retail.customer_statistics_overall(customer_statistics(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five (code, description) pairs with most units sold."""
     return retail.top_products(clean_lines(spark, tables_dir), 5)
 
 
 def dataset_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns, types and row count of the clean table."""
     return profile.dataset_overview(clean_lines(spark, tables_dir))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct invoices, products, customers and countries."""
     return retail.distinct_counts(clean_lines(spark, tables_dir))
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max of quantity, price and line total."""
     return profile.numeric_summary(clean_lines(spark, tables_dir), NUMERIC_COLUMNS)
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per column of the clean table."""
     return profile.null_counts(clean_lines(spark, tables_dir))
 
 
 def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with most revenue."""
     return retail.country_sales(clean_lines(spark, tables_dir), 10)
 
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best-selling products by units."""
     return retail.product_sales(clean_lines(spark, tables_dir), 20)
 
 
 def customer_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten biggest spenders with per-line averages."""
     return retail.customer_behavior(clean_lines(spark, tables_dir), 10)
 
 
 def customer_behavior_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means of the behaviour measures over all customers."""
     return retail.customer_behavior_overall(clean_lines(spark, tables_dir))
 
 
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines with Year, Month, DayOfWeek and Hour added."""
     return retail.with_calendar_parts(clean_lines(spark, tables_dir))
 
 
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lines per calendar month."""
     return retail.monthly_sales(clean_lines(spark, tables_dir))
 
 
 def weekday_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lines per day of the week."""
     return retail.weekday_sales(clean_lines(spark, tables_dir))
 
 
 def hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lines per hour of the day."""
     return retail.hourly_sales(clean_lines(spark, tables_dir))
 
 
 def country_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, lines and customers per country and month."""
     return retail.country_monthly_sales(clean_lines(spark, tables_dir))
 
 
 def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-selling products in each country."""
     return retail.top_products_per_country(clean_lines(spark, tables_dir), 3)
 
 
 def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five biggest-spending customers in each country."""
     return retail.top_customers_per_country(clean_lines(spark, tables_dir), 5)
 
 
 def sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole profile as labelled rows."""
     return as_labelled_rows(sales_profile_tables(clean_lines(spark, tables_dir)))
 
 
 def sales_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytics job (reports saved as Parquet and CSV) as labelled rows."""
     out_dir = f"{workspace.run_dir(spark, 'sales_analytics')}/results"
     return as_labelled_rows(run_sales_analytics(clean_lines(spark, tables_dir), out_dir))
 
 
 def customer_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer statistics written as a CSV report and read back."""
     path = f"{workspace.run_dir(spark, 'customer_report')}/customer_stats_csv"
     return write_customer_report(clean_lines(spark, tables_dir), path)
 
 
 def retail_task_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, profile and analytics in one run, as labelled rows."""
     tables = run_retail_tasks(raw_lines(spark, tables_dir), workspace.run_dir(spark, "retail"))
     tables.pop("clean_sales")
     return as_labelled_rows(tables)

@@ -155,18 +155,22 @@ def _loaded(spark: SparkSession, tables_dir: str, job: str) -> VersionedTable:
 
 
 def salary_workbook_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted workbook rows."""
     return _accepted(spark, tables_dir)
 
 
 def salary_batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows missing a required field, with the fields named."""
     return salary.rejects(_raw(spark, tables_dir))
 
 
 def salary_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The salary table after loading every batch."""
     return _loaded(spark, tables_dir, "salary_load").read()
 
 
 def salary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first edition merged with the second as one batch."""
     accepted = _accepted(spark, tables_dir)
     cols = salary.SALARY_SCHEMA.fieldNames()
     target = accepted.filter(F.col("workbook") == FIRST_EDITION).select(*cols)
@@ -175,27 +179,33 @@ def salary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table as of the last second-edition batch up to season 2005."""
     table = _loaded(spark, tables_dir, "salary_as_of")
     return table.as_of(as_of_point(table))
 
 
 def salary_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions with parent and commit time."""
     return _loaded(spark, tables_dir, "salary_history_log").history()
 
 
 def salary_table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-version row counts."""
     return _loaded(spark, tables_dir, "salary_snapshots").snapshots()
 
 
 def season_salaries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season 2016's rows, highest salary first."""
     return season_salaries(_loaded(spark, tables_dir, "season_salaries"), 2016)
 
 
 def top_paid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season 2016's ten best-paid rows."""
     return top_paid(_loaded(spark, tables_dir, "top_paid"), 2016, 10)
 
 
 def salary_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input, accepted and table row counts of a full load."""
     raw = _raw(spark, tables_dir)
     accepted = salary.conform(raw)
     table = run_incremental_load(accepted, workspace.run_dir(spark, "salary_counts"))
@@ -203,6 +213,7 @@ def salary_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole salary-history job; returns the final table."""
     root, name = _run_table(spark, "salary_history")
     return run_salary_history(_raw(spark, tables_dir), root, name=name).table.read()
 

@@ -49,30 +49,37 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept token with its line and position."""
     return text.corpus_tokens(_lines(spark, tables_dir), 4)
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each kept word."""
     return text.word_counts(_lines(spark, tables_dir), 4)
 
 
 def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of all kept tokens per word."""
     return text.term_frequency(_lines(spark, tables_dir), 4)
 
 
 def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words with the highest term frequency."""
     return text.top_terms(_lines(spark, tables_dir), 10, 4)
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words from bounded-memory summaries."""
     return text.approx_top_terms(_lines(spark, tables_dir), 10, 4)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct words and exact token total."""
     return text.approx_vocabulary_size(_lines(spark, tables_dir), 4)
 
 
 def term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text job over the corpus table, saved as one CSV file."""
     out = f"{workspace.run_dir(spark, 'term_report')}/top_terms"
     return run_term_report(
         spark, f"{tables_dir.rstrip('/')}/{CORPUS}.parquet", output=out, input_format="parquet"
