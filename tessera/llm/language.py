@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import joined_bytes, text_slices
 from tessera.llm.ranking import seeded_order
 from tessera.sources.tables import read_table
 
@@ -154,17 +155,6 @@ class LanguageModel:
         return totals
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of a text column with about ``max_bytes`` each, one text at least."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    low = 0
-    while low < len(texts):
-        done = size[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(size, done + max_bytes, side="right")))
-        yield texts.slice(low, high - low)
-        low = high
-
-
 def training_texts(
     labelled: DataFrame, per_language: int = 300, max_bytes: int = 20_000, seed: int = 5
 ) -> dict[str, list[bytes]]:
@@ -197,10 +187,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
 
     def best(texts: pa.Array) -> pa.Array:
         lower = pc.utf8_lower(pc.fill_null(texts, ""))
-        data = np.frombuffer(b"".join(x.as_buffer() for x in lower), dtype=np.uint8)
-        size = pc.binary_length(lower).to_numpy(zero_copy_only=False)
-        starts = np.concatenate(([0], np.cumsum(size, dtype=np.int64)[:-1]))
-        bits = shared.value.code_lengths(*symbols(data, starts))
+        bits = shared.value.code_lengths(*symbols(*joined_bytes(lower)))
         score = 1.0 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         known = pc.match_substring_regex(lower, r"\pL").to_numpy(zero_copy_only=False)
         lang = names.take(pa.array(np.where(known, bits.argmin(axis=1), len(names) - 1)))
