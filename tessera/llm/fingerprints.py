@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.tables import read_table
+from tessera import workspace
+from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 SAMPLES = 32
+AT_ONCE = 4
 ID_SLICES = 4096
 
 
@@ -27,29 +29,46 @@ def weighted_samples(terms: DataFrame, keys: list[str], samples: int = SAMPLES)
     """(``keys``, samples) from rows (``keys``, term bigint, weight double), weights above 0.
 
     Each sample is a number that names the drawn term and the step its weight reached.
+    Keys whose only term is NULL get NULL samples.
     """
+    # A row draws a few samples at a time, which keeps the generated code small enough to be compiled.
+    numbered = terms.withColumn("log_weight", F.ln("weight")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1))).alias("part")
+    )
     lowest = []
-    for k in range(samples):
-        draw, more = F.xxhash64("term", F.lit(k)), F.xxhash64("term", F.lit(~k))
+    for k in range(AT_ONCE):
+        draw, more = F.xxhash64("term", "part", F.lit(k)), F.xxhash64("term", "part", F.lit(~k))
         # Minus the logarithm of a product of two uniform variates follows Gamma(2, 1).
-        r = -F.ln(_uniform(draw, 0) * _uniform(draw, 16))
-        log_c = F.ln(-F.ln(_uniform(draw, 32) * _uniform(draw, 48)))
-        beta = _uniform(more, 0)
-        step = F.floor(F.col("log_weight") / r + beta)
-        rank = log_c - r * (step - beta + 1)
-        name = (F.shiftrightunsigned(more, 40) + step * 7919).bitwiseAND(F.lit(0xFFFFFF))
+        numbered = numbered.withColumns({
+            f"r{k}": -F.ln(_uniform(draw, 0) * _uniform(draw, 16)),
+            f"c{k}": F.ln(-F.ln(_uniform(draw, 32) * _uniform(draw, 48))),
+            f"more{k}": more,
+        })
+        step = F.floor(F.col("log_weight") / F.col(f"r{k}") + _uniform(F.col(f"more{k}"), 0))
+        numbered = numbered.withColumn(f"step{k}", step)
+        rank = F.col(f"c{k}") - F.col(f"r{k}") * (F.col(f"step{k}") - _uniform(F.col(f"more{k}"), 0) + 1)
+        name = (F.shiftrightunsigned(f"more{k}", 40) + F.col(f"step{k}") * 7919).bitwiseAND(F.lit(0xFFFFFF))
         # The rank in the upper bits decides; the name of the sample rides along below it.
-        lowest.append(F.min(F.shiftleft(((rank + 2048) * (1 << 20)).cast("bigint"), 24) + name))
-    drawn = terms.withColumn("log_weight", F.ln("weight")).groupBy(*keys).agg(*(m.alias(f"_{k}") for k, m in enumerate(lowest)))
-    return drawn.select(*keys, F.array(*(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)).cast("int") for k in range(samples))).alias("samples"))
+        lowest.append(F.min(F.when(F.col("term").isNotNull(), F.shiftleft(((rank + 2048) * (1 << 20)).cast("bigint"), 24) + name)))
+    drawn = numbered.groupBy(*keys, "part").agg(*(m.alias(f"_{k}") for k, m in enumerate(lowest)))
+    names = F.array(*(F.col(f"_{k}").bitwiseAND(F.lit(0xFFFFFF)).cast("int") for k in range(AT_ONCE)))
+    parts = drawn.select(*keys, F.when(F.col("_0").isNotNull(), F.struct("part", names.alias("names"))).alias("drawn"))
+    whole = parts.groupBy(*keys).agg(F.sort_array(F.collect_list("drawn")).alias("drawn"))
+    return whole.select(*keys, F.when(F.size("drawn") > 0, F.flatten(F.col("drawn.names"))).alias("samples"))
 
 
 def word_weights(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """(``keys``, term, weight) per distinct word; a word weighs its count times its squared length, 20 at most."""
-    words = texts.select(*keys, F.explode(F.split(text_col, r"\s+")).alias("word")).filter("word != ''")
-    sized = words.select(*keys, F.xxhash64("word").alias("term"), F.least(F.length("word"), F.lit(20)).alias("chars"))
-    counts = sized.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("n"), F.first("chars").alias("chars"))
-    return counts.select(*keys, "term", (F.col("n") * F.col("chars") * F.col("chars")).cast("double").alias("weight"))
+    """(``keys``, term, weight) per distinct word; a word weighs its count times its squared length, 20 at most.
+
+    The words of a text are sorted within its row, so equal ones form a run and counting
+    needs no grouping. A text without a word has one row with a NULL term.
+    """
+    line = F.array_join(F.sort_array(F.split(text_col, r"\s+")), " ")
+    runs = F.regexp_extract_all(line, F.lit(r"([^ ]++)(?: \1(?= |$))*+"), F.lit(0))
+    counted = texts.select(*keys, F.explode_outer(runs).alias("run"))
+    word = F.substring_index("run", " ", 1)
+    n = (F.length("run") + 1) / (F.length(word) + 1)
+    return counted.select(*keys, F.when(F.col("run").isNotNull(), F.xxhash64(word)).alias("term"), (n * F.pow(F.least(F.length(word), F.lit(20)), F.lit(2))).alias("weight"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -109,18 +128,22 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, and how alike they and the next document's are."""
+    """Fingerprints of every document and of its edited text, and how alike they and the next document's are.
+
+    The fingerprints are stored once under the shared folder, as each is compared with the one before it.
+    """
     rows = with_edited_text(read_table(spark, tables_dir, "documents"))
-    rows = rows.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
-    texts = rows.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    drawn = weighted_samples(word_weights(texts, ["doc_id", "version"]), ["doc_id", "version"])
-    both = drawn.groupBy("doc_id").agg(
-        F.max(F.when(F.col("version") == 0, F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("samples"))).alias("changed"),
+    facts = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    texts = rows.withColumn("edited_sha256", F.sha2("edited", 256)).select(
+        *facts, F.posexplode(F.array("text", "edited")).alias("version", "text")
     )
-    facts = rows.drop("text", "edited").join(both, "doc_id", "left")
-    following = both.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return facts.join(following, "next_id", "left").select(
+    path = f"{workspace.run_dir(spark, 'fingerprints')}/samples"
+    write_parquet(weighted_samples(word_weights(texts, [*facts, "version"]), [*facts, "version"]), path)
+    drawn = read_parquet(spark, path)
+    own = drawn.filter("version = 0").withColumnRenamed("samples", "own")
+    changed = drawn.filter("version = 1").select("doc_id", F.col("samples").alias("changed"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    return own.join(changed, "doc_id").join(following, "next_id").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
