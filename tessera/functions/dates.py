@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month first, no padding needed, four-digit year, 24-hour clock: M/d/yyyy H:mm.
-INVOICE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+INVOICE_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 
 
 def parse_invoice_date(text: Column | str) -> Column:

@@ -97,25 +97,23 @@ def efficiency_rows(register: DataFrame, salaries: DataFrame, stats: DataFrame)
     return valid_efficiency(efficiency_scores(joined))
 
 
-def _value_order():
-    return [
-        F.asc_nulls_first("cost_per_efficiency"),
-        F.asc("Player"),
-        F.asc_nulls_last("Team"),
-        F.asc("Salary"),
-        F.asc("PTS"),
-        F.asc("TRB"),
-        F.asc("AST"),
-        F.asc("efficiency"),
-    ]
+def _value_order(columns: list[str]):
+    """Cheapest first; ties by whichever of the other columns the table has."""
+    ties = {
+        "Player": F.asc("Player"),
+        "Team": F.asc_nulls_last("Team"),
+        **{c: F.asc(c) for c in ("Salary", "PTS", "TRB", "AST", "efficiency")},
+    }
+    return [F.asc_nulls_first("cost_per_efficiency"), *(order for c, order in ties.items() if c in columns)]
 
 
 def top_per_season(table: DataFrame, n: int = 5, season_col: str = "season_year") -> DataFrame:
     """The ``n`` cheapest rows per efficiency unit in each season, with ``rank`` from 1.
 
-    A NULL cost ranks first; ties fall to Player, Team and the other columns.
+    Any table with a season and a ``cost_per_efficiency`` can be ranked. A NULL cost ranks
+    first; ties fall to Player, Team and the other columns, as far as there are any.
     """
-    return rank_within(table, [season_col], _value_order(), n)
+    return rank_within(table, [season_col], _value_order(table.columns), n)
 
 
 def season_leaderboard(ranked: DataFrame, season_col: str = "season_year") -> DataFrame:

@@ -84,11 +84,6 @@ def distinct_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def line_total(df: DataFrame) -> DataFrame:
-    """Add ``TotalPrice = Quantity * UnitPrice``, unrounded."""
-    return df.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))
-
-
 def order_totals(clean: DataFrame) -> DataFrame:
     """Per (CustomerID, InvoiceNo): ``OrderTotal``, the sum of its line totals."""
     return clean.groupBy("CustomerID", "InvoiceNo").agg(F.sum("TotalPrice").alias("OrderTotal"))
@@ -245,3 +240,32 @@ def top_customers_per_country(clean: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("Country", "rank", "CustomerID", "TotalOrders", "TotalSpent").orderBy(
         F.asc_nulls_last("Country"), "rank"
     )
+
+
+def country_customer_share(clean: DataFrame) -> DataFrame:
+    """Each customer's revenue and share of the revenue of their country.
+
+    Lines with a NaN total are left out, since one would void its whole country.
+    A missing country is a country of its own.
+    """
+    spent = clean.filter(~F.isnan("TotalPrice")).groupBy("Country", "CustomerID").agg(F.sum("TotalPrice").alias("Revenue"))
+    whole = spent.groupBy(F.col("Country").alias("_country")).agg(F.sum("Revenue").alias("_total"))
+    shared = spent.join(whole, F.col("Country").eqNullSafe(F.col("_country")))
+    return shared.select("Country", "CustomerID", "Revenue", (F.col("Revenue") / F.col("_total")).alias("share"))
+
+
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """How many customers of each monthly cohort buy again in each later month.
+
+    A customer's cohort is the first month with a dated line; months in which none of a
+    cohort buys are absent.
+    """
+    month = F.trunc(F.col("InvoiceDate").cast("date"), "month")
+    active = clean.filter(F.col("InvoiceDate").isNotNull()).select("CustomerID", month.alias("month")).distinct()
+    first = active.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.join(first, "CustomerID").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.filter("months_since = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )

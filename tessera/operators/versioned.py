@@ -42,8 +42,6 @@ from pyspark.errors import AnalysisException
 
 from tessera.operators.upsert import keys_present
 
-# Above this many pending batches the batch-id table is joined without a broadcast.
-MAX_BROADCAST_BATCHES = 100_000
 
 COMMIT_FIELDS = [
     ("batch_id", T.LongType()),
@@ -136,22 +134,14 @@ class VersionedTable:
     def _commit_rows(self) -> list:
         """Committed versions as driver-side rows, in version order; one small row per version.
 
-        Two loads that run at the same time both start from the last committed
-        version, so both claim the next version number. The claim committed
-        first wins; every version of the other load's attempt is void, and its
-        images stay invisible. Rerunning that load applies its batches on top.
+        A table has one writer at a time. Two loads that ran side by side both claim the
+        next version number; that is an error here, since neither may silently undo the other.
         """
-        rows = self._logged_rows()
-        attempts: dict[str, list] = {}
-        for r in rows:
-            attempts.setdefault(r.attempt, []).append(r)
-        claimed: dict[int, object] = {}
-        # Attempts in the order they committed; one is accepted only if no accepted
-        # attempt already holds any of its version numbers.
-        for group in sorted(attempts.values(), key=lambda g: (min(r.committed_at for r in g), g[0].attempt)):
-            if all(r.batch_id not in claimed for r in group):
-                claimed.update((r.batch_id, r) for r in group)
-        return [claimed[b] for b in sorted(claimed)]
+        rows = sorted(self._logged_rows(), key=lambda r: r.batch_id)
+        twice = sorted({b.batch_id for a, b in zip(rows, rows[1:]) if a.batch_id == b.batch_id})
+        if twice:
+            raise RuntimeError(f"two loads wrote version {twice[0]} of {self.root}; a table takes one writer at a time")
+        return rows
 
     def commits(self) -> DataFrame:
         """The commit log: one row per committed version, in version order."""
@@ -351,9 +341,7 @@ class VersionedTable:
         ids = self.spark.createDataFrame(
             [(*lab, last_id + i) for i, (lab, _) in enumerate(pending, start=1)], label_schema
         )
-        # One row per pending batch; broadcast only while that count is checked to be small.
-        ids_side = F.broadcast(ids) if len(pending) <= MAX_BROADCAST_BATCHES else ids
-        batch_rows = rows.join(ids_side, list(self.label_cols), "inner").select(
+        batch_rows = rows.join(ids, list(self.label_cols), "inner").select(
             *self.columns, "batch_id"
         )
         where = None

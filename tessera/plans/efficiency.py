@@ -28,8 +28,10 @@ def run_efficiency_table(
 ) -> DataFrame:
     """Write the efficiency table at ``output_path``, one folder per season; return it read back."""
     rows = eff.efficiency_rows(register, salaries, stats)
-    write_partitioned(rows, output_path, "season_year", spread_cols=("Player",))
-    return read_parquet(register.sparkSession, output_path)
+    write_partitioned(rows, output_path, "season_year")
+    # With the schema given, a table without rows can be read back too.
+    order = [c for c in rows.columns if c != "season_year"] + ["season_year"]
+    return register.sparkSession.read.schema(rows.select(order).schema).parquet(output_path)
 
 
 def run_efficiency_ranking(
@@ -43,7 +45,7 @@ def run_efficiency_ranking(
     ranking = eff.season_leaderboard(eff.top_per_season(table, top_n))
     if output_path:
         write_parquet(ranking, output_path)
-        ranking = read_parquet(spark, output_path)
+        ranking = eff.season_leaderboard(read_parquet(spark, output_path))
     return {"ranking": ranking, "summary": eff.ranking_summary(table, top_n)}
 
 

@@ -15,7 +15,7 @@ def as_labelled_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     in one result; each table keeps all of its rows.
     """
     parts = [
-        df.select(F.lit(name).alias("table"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(name).alias("table"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in tables.items()
     ]
     out = parts[0]

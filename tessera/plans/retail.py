@@ -87,8 +87,9 @@ def run_sales_analytics(
 def write_customer_report(clean: DataFrame, path: str) -> DataFrame:
     """Write customer statistics as a CSV report with a header into the new folder ``path``; read it back."""
     stats = retail.customer_statistics(clean)
-    csv_source.write_csv(stats, path)
-    return csv_source.read_csv(clean.sparkSession, path, schema=stats.schema)
+    # A NULL has a mark of its own, so that empty text stays empty text.
+    csv_source.write_csv(stats, path, null_value=r"\N")
+    return csv_source.read_csv(clean.sparkSession, path, schema=stats.schema, null_value=r"\N", multi_line=True)
 
 
 def run_retail_tasks(
@@ -251,3 +252,13 @@ def retail_task_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = run_retail_tasks(raw_lines(spark, tables_dir), workspace.run_dir(spark, "retail"))
     tables.pop("clean_sales")
     return as_labelled_rows(tables)
+
+
+def country_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's share of their country's revenue."""
+    return retail.country_customer_share(clean_lines(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly customer cohorts and how many of each buy again."""
+    return retail.customer_retention(clean_lines(spark, tables_dir))

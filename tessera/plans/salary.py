@@ -8,6 +8,7 @@ commit, and a load that stops resumes with the first uncommitted batch.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,12 +115,13 @@ class SalaryHistory:
 def run_salary_history(raw: DataFrame, root: str, *, season: int = 2016, name: str | None = None) -> SalaryHistory:
     """The salary-history job: validate, set aside rejects, load every season, then report.
 
-    Rejected rows (a required field missing) are written under ``root/rejects``.
+    Rejected rows (a required field missing) are written under ``root/rejects``, each
+    run's in a folder of its own, so a run that was stopped can be started again.
     Reports: the season's rows and its top ten, the history, per-version
     details and the load's row counts.
     """
     accepted = salary.conform(raw)
-    write_parquet(salary.rejects(raw), f"{root.rstrip('/')}/rejects")
+    write_parquet(salary.rejects(raw), f"{root.rstrip('/')}/rejects/{uuid.uuid4().hex[:12]}")
     table = run_incremental_load(accepted, f"{root.rstrip('/')}/table", name=name)
     current = table.read()
     reports = {

@@ -33,17 +33,22 @@ def read_csv(
     *,
     schema: T.StructType | None = None,
     encoding: str = "UTF-8",
+    null_value: str = "",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read every CSV file under ``path`` with a header line.
 
     With ``schema`` the columns are bound by position and a field that cannot
     be read as its type becomes NULL while the row is kept. Without it the
-    types are inferred from the data, which costs one extra pass.
+    types are inferred from the data, which costs one extra pass. ``null_value`` is the
+    text that stands for NULL; ``multi_line`` allows line breaks inside quoted fields.
     """
     reader = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("nullValue", null_value)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
     )
@@ -65,6 +70,7 @@ def write_csv(
     *,
     single_file: bool = False,
     encoding: str = "UTF-8",
+    null_value: str = "",
 ) -> None:
     """Write ``df`` as CSV with a header into the new folder ``path``.
 
@@ -76,6 +82,7 @@ def write_csv(
         out.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", null_value)
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

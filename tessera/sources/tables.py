@@ -29,32 +29,13 @@ def write_parquet(df: DataFrame, path: str, *, single_file: bool = False) -> Non
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_col: str, spread_cols: tuple[str, ...] = ()
+    df: DataFrame, path: str, partition_col: str
 ) -> None:
     """Write ``df`` as a new Parquet table with one folder per value of ``partition_col``.
 
-    Like ``write_parquet`` it never replaces existing data. With ``spread_cols`` the rows are first
-    range-partitioned by (``partition_col``, *``spread_cols``): each task then
-    holds a contiguous slice of partition values and writes one or two
-    folders instead of a file into every folder, while a large partition value
-    still splits across several tasks along the spread columns. Without them
-    every task writes its own file into each folder it holds rows for.
+    Like ``write_parquet`` it never replaces existing data. The rows are first gathered by
+    ``partition_col``, so a task writes into few folders; a value with many rows is split
+    over several tasks.
     """
-    if spread_cols:
-        df = df.repartitionByRange(partition_col, *spread_cols)
+    df = df.hint("rebalance", partition_col)
     df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a few-split input over the cluster's cores before CPU-heavy per-row work.
-
-    A small file stored as one row group is read by one task; when ``df`` has
-    fewer partitions than ``min_partitions`` (default: the cluster's default
-    parallelism) its rows are dealt round-robin into that many. A large input
-    already arrives in many splits and passes through unchanged, with no
-    shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

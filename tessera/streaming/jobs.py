@@ -83,8 +83,12 @@ def run_salary_upsert_stream(workbook_stream: DataFrame, table: VersionedTable,
 
 
 def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return stream_parquet(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    """Stream a stored table, whether it is one file or a folder of part files.
+
+    A file source takes folders and patterns only, so the last letter is written as one.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return stream_parquet(spark, f"{path[:-1]}[t]", spark.read.parquet(path).schema)
 
 
 def streaming_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

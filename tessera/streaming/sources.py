@@ -12,13 +12,10 @@ def stream_parquet(
     folder: str,
     schema: T.StructType,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` (those matching ``file_glob`` if given)."""
+    """Stream the Parquet files landing in ``folder``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -43,18 +43,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def shuffle_partitions_for(
-    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, max_partitions: int = 100_000
-) -> int:
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Initial shuffle partitions so each holds about ``target_bytes`` of input.
 
     Adaptive execution coalesces them at run time when a stage carries less,
-    so erring high costs little while erring low makes tasks spill. The count
-    is capped at ``max_partitions``: column pruning and map-side combining
-    leave shuffles far smaller than the raw input, and every extra partition
-    adds shuffle bookkeeping on every map task.
+    so erring high costs little while erring low makes tasks spill.
     """
-    return min(max_partitions, max(200, -(-int(input_bytes) // target_bytes)))
+    return max(200, -(-int(input_bytes) // target_bytes))
 
 
 def recommended_conf(input_bytes: int | None = None) -> dict[str, str]:

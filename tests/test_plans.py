@@ -72,17 +72,6 @@ def test_partition_sizing():
 
     assert workspace.shuffle_partitions_for(10**6) == 200
     assert workspace.shuffle_partitions_for(100 * 2**30) == 400
-    assert workspace.shuffle_partitions_for(100 * 2**40) == 100_000
+    assert workspace.shuffle_partitions_for(100 * 2**40) == 409_600
     conf = workspace.recommended_conf(100 * 2**30)
     assert conf["spark.sql.shuffle.partitions"] == "400" and conf["spark.sql.adaptive.enabled"] == "true"
-
-
-def test_spread_only_touches_few_split_inputs(spark):
-    from tessera.sources.tables import spread
-
-    many = spark.range(1000).repartition(16)
-    assert spread(many, 8) is many
-    few = spark.range(1000).coalesce(1)
-    spread_out = spread(few, 8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))

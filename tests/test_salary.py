@@ -237,21 +237,22 @@ def test_salary_history_job(spark, scratch):
     assert spark.catalog.tableExists("salary_test_db.salaries")
 
 
-def test_racing_loads_keep_one_consistent_history(spark, scratch, monkeypatch):
-    sf = "sf0.01"
-    accepted = salary.conform(spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet"))
-    first_edition = accepted.filter(F.col("workbook") == salary_plans.FIRST_EDITION)
-    root = f"{scratch}/race"
-    winner = salary_plans.salary_table(spark, root)
-    loser = salary_plans.salary_table(spark, root)
-    seen_before = loser._commit_rows()
-    winner.apply_batches(first_edition, max_batches=4)
-    # The loser read the commit log before the winner committed, as a concurrent load would.
-    monkeypatch.setattr(loser, "_logged_rows", lambda: list(seen_before))
-    loser.apply_batches(first_edition, max_batches=6)
-    monkeypatch.undo()
-    assert [r[0] for r in spark_rows(winner.history())] == [1, 2, 3, 4]
-    salary_plans.run_incremental_load(accepted, root)
-    states, _ = load(_accepted_rows(sf))
-    assert_same_rows(spark_rows(winner.read()), states[-1])
-    assert [r[0] for r in spark_rows(winner.history())] == list(range(1, len(states) + 1))
+def test_two_writers_are_an_error(spark, scratch, monkeypatch):
+    accepted = salary.conform(spark.read.parquet(f"{tables_dir('sf0.001')}/salary_workbook.parquet"))
+    table = salary_plans.salary_table(spark, f"{scratch}/race")
+    late = salary_plans.salary_table(spark, f"{scratch}/race")
+    # The late load read the commit log before the other one committed.
+    monkeypatch.setattr(late, "_logged_rows", list)
+    table.apply_batches(accepted, max_batches=2)
+    with pytest.raises(RuntimeError, match="one writer"):
+        late.apply_batches(accepted, max_batches=2)
+        table.read()
+
+
+def test_salary_history_runs_again_on_its_own_table(spark, scratch):
+    raw = spark.read.parquet(f"{tables_dir('sf0.001')}/salary_workbook.parquet")
+    first = salary_plans.run_salary_history(raw, f"{scratch}/again").table
+    before = spark_rows(first.read())
+    again = salary_plans.run_salary_history(raw, f"{scratch}/again").table
+    assert_same_rows(spark_rows(again.read()), before)
+    assert again.history().count() == first.history().count()

@@ -105,3 +105,10 @@ def test_salary_stream_applies_each_batch_once(spark, scratch):
     table.apply_batches(salary.conform(spark.read.parquet(land)))
     assert_same_rows(spark_rows(table.read()), states[-1])
     assert table.history().count() == len(states)
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, scratch):
+    lines = spark.read.parquet(f"{tables_dir('sf0.001')}/corpus_lines.parquet")
+    lines.repartition(3).write.parquet(f"{scratch}/corpus_lines.parquet")
+    streamed = jobs.streaming_word_counts(spark, scratch)
+    assert_same_rows(spark_rows(streamed), spark_rows(text_ops.word_counts(lines, 4)))

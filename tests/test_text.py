@@ -79,16 +79,16 @@ def test_tokenizer_edge_cases(spark):
 
 def test_small_corpus_top_terms(spark, scratch):
     path = Path(scratch) / "a.txt"
-    path.write_text("cat cathedral cathedral dogmatic\n")
+    path.write_text("Harbour fog, harbour bell; an owl.\n")
     rows = spark_rows(text.top_terms(read_lines(spark, str(path)), 3, 4))
-    assert [(w, c) for w, c, _ in rows] == [("cathedral", 2), ("dogmatic", 1)]
+    assert [(w, c) for w, c, _ in rows] == [("harbour", 2), ("bell", 1)]
     assert math.isclose(rows[0][2], 2 / 3) and math.isclose(rows[1][2], 1 / 3)
 
 
 def test_ties_break_by_word(spark):
-    df = spark.createDataFrame([("apple banana banana apple banana pear pear pear",)], "text string")
+    df = spark.createDataFrame([("ropes tides tides kelp ropes salt",)], "text string")
     rows = spark_rows(text.top_terms(df, 2, 4))
-    assert rows == [("banana", 3, 0.375), ("pear", 3, 0.375)]
+    assert rows == [("ropes", 2, 1 / 3), ("tides", 2, 1 / 3)]
 
 
 @pytest.mark.parametrize("n", [0, -1])
