@@ -121,7 +121,7 @@ def run_salary_history(raw: DataFrame, root: str, *, season: int = 2016, name: s
     details and the load's row counts.
     """
     accepted = salary.conform(raw)
-    write_parquet(salary.rejects(raw), f"{root.rstrip('/')}/rejects/{uuid.uuid4().hex[:12]}")
+    write_parquet(salary.rejects(raw), f"{root.rstrip('/')}/rejects/run={uuid.uuid4().hex[:12]}")
     table = run_incremental_load(accepted, f"{root.rstrip('/')}/table", name=name)
     current = table.read()
     reports = {
