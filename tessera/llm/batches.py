@@ -7,6 +7,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+MAX_BATCH_BYTES = 4 << 20
+MAX_BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the Arrow batches of this session small enough for whole texts.
+
+    Spark sends 10,000 rows at a time unless told otherwise, whatever their length; a
+    worker would hold all of those texts, and what it makes of them, at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(MAX_BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(MAX_BATCH_BYTES))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:

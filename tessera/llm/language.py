@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import joined_bytes, text_slices
+from tessera.llm.batches import bound_batches, joined_bytes, text_slices
 from tessera.llm.ranking import seeded_order
 from tessera.sources.tables import read_table
 
@@ -182,6 +182,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
     equally likely before. Texts that are NULL or have no letter, and every text when
     there was nothing to learn from, get ``und`` with score 0.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
     names = pa.array([*model.languages, "und"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import workspace
-from tessera.llm.batches import joined_bytes, text_slices
+from tessera.llm.batches import bound_batches, joined_bytes, text_slices
 from tessera.llm.components import components
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
@@ -139,6 +139,7 @@ def text_sketches(docs: DataFrame) -> DataFrame:
                     [ids, pa.array(same.view(np.int64)), pa.array(n, pa.int32()), lists, runs], ["id", "same", "size", "keys", "runs"]
                 )
 
+    bound_batches(docs.sparkSession)
     fields = "id bigint, same bigint, size int, keys array<bigint>, runs array<int>"
     return docs.select(F.col("id").cast("bigint"), "text").mapInArrow(sketch, fields)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera import workspace
-from tessera.llm.batches import EncodedStrings
+from tessera.llm.batches import EncodedStrings, bound_batches
 from tessera.llm.ranking import hash_bucket, rank_within, seeded_order
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
@@ -103,6 +103,7 @@ def token_pieces(
     each document has a piece. ``tokenizer_json`` is the content of a tokenizer file.
     With ``with_ids`` the pieces carry their ids.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
     step = 4 * capacity
@@ -173,8 +174,18 @@ def packing_plan(histogram: np.ndarray, capacity: int) -> list[tuple[dict[int, i
     """Sequences to make from ``histogram[length]`` pieces: ({length: copies}, repeats) entries.
 
     Every piece is used exactly once. The number of entries depends on the distinct
-    lengths, not on the number of pieces.
+    lengths, not on the number of pieces. Where few pieces make rounding costly, the
+    patterns are left out if best fit alone needs fewer sequences.
     """
+    patterns = length_patterns(np.flatnonzero(histogram), capacity)
+    plans = (_filled(histogram, capacity, patterns), _filled(histogram, capacity, []))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _filled(
+    histogram: np.ndarray, capacity: int, patterns: list[tuple[int, ...]]
+) -> list[tuple[dict[int, int], int]]:
+    """A plan that uses ``patterns`` as often as fitted, then best fit for what is left."""
     left = histogram.astype(np.int64).copy()
     plan: list[tuple[dict[int, int], int]] = []
 
@@ -183,7 +194,6 @@ def packing_plan(histogram: np.ndarray, capacity: int) -> list[tuple[dict[int, i
         for length, copies in pattern.items():
             left[length] -= copies * repeats
 
-    patterns = length_patterns(np.flatnonzero(left), capacity)
     if patterns:
         counts = np.floor(repeat_counts(patterns, left.astype(float)) + 1e-6).astype(np.int64)
         for k in np.argsort(-counts, kind="stable"):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import bound_batches
 from tessera.llm.ranking import seeded_order
 from tessera.sources.tables import read_table
 
@@ -306,6 +307,7 @@ def main_text(model: ContentModel, html: Column | str) -> Column:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
+    bound_batches(spark)
     pages = read_table(spark, tables_dir, "pages")
     found = pages.select("page_id", "url", main_text(train(pages), "html").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.batches import EncodedStrings, text_slices
+from tessera.llm.batches import EncodedStrings, bound_batches, text_slices
 from tessera.sources.tables import read_table
 
 MARK = "▁"
@@ -158,6 +158,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     NULL ids, no count and a NULL ``exact``; empty text has an empty list. ``model`` is
     the content of a SentencePiece model file.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
