@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm.batches import EncodedStrings, bound_batches, text_slices
+from tessera.llm.batches import bound_batches, text_slices
 from tessera.sources.tables import read_table
 
 MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+SHORT_WORD = 64  # bytes; longer words are cut one by one
+WORDS_AT_ONCE = 16_384
+KNOWN_WORDS = 400_000
 
 
 class DoubleArray:
@@ -80,7 +83,10 @@ class Unigram:
         # Where no piece has the marker after other characters, words can be cut alone.
         inner = any(MARK in self.pieces[i].lstrip(MARK) for i in plain)
         self.words = re.compile(".+" if inner else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.DOTALL)
-        self.seen = EncodedStrings(self._best)
+        self.seen: dict[str, bytes] = {}
+        self.columns = [np.array(x, dtype=np.int64) for x in (self.trie.base, self.trie.owner, self.trie.value)]
+        self.score_of = np.array(self.scores)
+        self.byte_ids = np.array([self.bytes_.get(b, self.unknown) for b in range(256)], dtype=np.int32)
         surface = [b"" if i in self.hidden else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
         for byte, i in self.bytes_.items():
             surface[i] = bytes([byte])
@@ -126,12 +132,72 @@ class Unigram:
             end = start
         return array("i", reversed(ids)).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as 32-bit numbers; the empty text has none."""
-        if not text:
-            return b""
-        seen = self.seen
-        return b"".join([seen[w] if len(w) < 64 else self._best(w) for w in self.words.findall(MARK + text.replace(" ", MARK))])
+    def _best_of_all(self, words: list[bytes]) -> list[bytes]:
+        """What ``_best`` gives for each of many short words, all moved along together."""
+        base, owner, value = self.columns
+        size = np.array([len(w) for w in words])
+        width = int(size.max())
+        inside = np.arange(width) < size[:, None]
+        data = np.zeros((len(words), width), dtype=np.uint8)
+        data[inside] = np.frombuffer(b"".join(words), dtype=np.uint8)
+        best = np.full((len(words), width + 1), -np.inf)
+        best[:, 0] = 0.0
+        begin, piece = np.zeros(best.shape, dtype=np.int32), np.full(best.shape, -1, dtype=np.int32)
+
+        def offer(row: np.ndarray, start: int, end: np.ndarray | int, ids: np.ndarray | int, score: np.ndarray | float) -> None:
+            total = best[row, start] + score
+            better = total > best[row, end]
+            row, end, ids = row[better], np.broadcast_to(end, row.shape)[better], np.broadcast_to(ids, row.shape)[better]
+            best[row, end], begin[row, end], piece[row, end] = total[better], start, ids
+
+        for start in range(width):
+            live = np.flatnonzero(best[:, start] > -np.inf)
+            live = live[size[live] > start]
+            lead = data[live, start]
+            after = start + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            single = np.zeros(len(live), dtype=bool)
+            at, node, end = np.arange(len(live)), np.zeros(len(live), dtype=np.int64), start
+            while len(at):
+                step = base[node] + data[live[at], end]
+                on = (base[node] != 0) & (owner[step] == node)
+                at, node, end = at[on], step[on], end + 1
+                found = value[node] >= 0
+                single[at[found & (after[at] == end)]] = True
+                offer(live[at[found]], start, end, value[node[found]], self.score_of[value[node[found]]])
+                more = size[live[at]] > end
+                at, node = at[more], node[more]
+            offer(live[~single], start, after[~single], -1, self.lowest)
+
+        # Each id is put where its piece starts, so reading the rows gives the ids in order.
+        ids = np.full(data.shape, -1, dtype=np.int32)
+        row, end = np.arange(len(words)), size
+        while len(row):
+            start, chosen = begin[row, end], piece[row, end]
+            ids[row, start] = chosen
+            for k in range(4 if self.bytes_ else 1):
+                spelled = (chosen < 0) & (start + k < end)
+                ids[row[spelled], start[spelled] + k] = self.byte_ids[data[row[spelled], start[spelled] + k]] if self.bytes_ else self.unknown
+            row, end = row[start > 0], start[start > 0]
+        flat, last = ids[ids >= 0].tobytes(), 4 * np.cumsum((ids >= 0).sum(axis=1))
+        return [flat[low:high] for low, high in zip([0, *last[:-1].tolist()], last.tolist())]
+
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that ``seen`` holds the ids of all these words but the long ones."""
+        new = words - self.seen.keys()
+        if len(self.seen) + len(new) > KNOWN_WORDS:
+            self.seen.clear()
+            new = words
+        coded = sorted(((w.encode(), w) for w in new if len(w.encode()) < SHORT_WORD), key=lambda pair: len(pair[0]))
+        for low in range(0, len(coded), WORDS_AT_ONCE):
+            part = coded[low : low + WORDS_AT_ONCE]
+            self.seen.update(zip([w for _, w in part], self._best_of_all([data for data, _ in part])))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit numbers; the empty text has none."""
+        split = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        self._learn(set().union(*split))
+        known = self.seen.get
+        return [b"".join([known(w) or self._best(w) for w in words]) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that stands before the first word."""
@@ -167,7 +233,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
             done = 0
             for part in text_slices(batch.column(1)):
                 texts = part.to_pylist()
-                ids = [None if t is None else np.frombuffer(unigram.encode(t), dtype=np.int32) for t in texts]
+                coded = unigram.encode_all([t or "" for t in texts])
+                ids = [None if t is None else np.frombuffer(i, dtype=np.int32) for t, i in zip(texts, coded)]
                 exact = [None if t is None else unigram.decode(i) == t for t, i in zip(texts, ids)]
                 size = pa.array([None if i is None else len(i) for i in ids], pa.int64())
                 columns = [batch.column(0).slice(done, len(part)), pa.array(ids, pa.list_(pa.int32())), size, pa.array(exact, pa.bool_())]

@@ -59,8 +59,14 @@ def model():
 
 def test_same_pieces_as_the_library(model):
     ours, library = Unigram(model), SentencePieceProcessor(model_proto=_as_unigram(model))
-    for text in TEXTS:
-        assert np.frombuffer(ours.encode(text), dtype=np.int32).tolist() == library.encode(text), text
+    for text, ids in zip(TEXTS, ours.encode_all(TEXTS)):
+        assert np.frombuffer(ids, dtype=np.int32).tolist() == library.encode(text), text
+
+
+def test_words_together_as_one_by_one(model):
+    ours = Unigram(model)
+    words = sorted({w for t in TEXTS for w in ours.words.findall("▁" + t.replace(" ", "▁")) if len(w) < 60})
+    assert ours._best_of_all([w.encode() for w in words]) == [ours._best(w) for w in words]
 
 
 def test_round_trip_with_nulls_and_repeats(spark, model):
