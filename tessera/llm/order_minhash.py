@@ -170,7 +170,7 @@ def similarities(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def linked_texts(sketched: DataFrame) -> DataFrame:
-    """Links (a, b) between texts of a stored sketch table, enough to connect all that are similar.
+    """Links (a, b) between texts of a stored sketch table.
 
     In every group of texts that share a sketch some are made pivots and compared with all
     others there; a pivot is then done. The others stay as long as one of them is linked to
@@ -180,12 +180,13 @@ def linked_texts(sketched: DataFrame) -> DataFrame:
     """
     spark, far = sketched.sparkSession, 1 - SIMILARITY
     workspace.ensure_checkpoint_dir(spark)
+    base = workspace.run_dir(spark, "near_duplicate_pairs")
     sizes = sketched.select("id", "size")
     keyed = sketched.filter("size > 0").select("id", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
     left = keyed.join(shared, "key").join(sizes, "id").withColumns({"far": F.lit(None).cast("double"), "open": F.lit(True)})
     left = left.checkpoint()
-    runs, similarity = sketched.select("id", "runs"), F.arrow_udf(similarities, "double")
+    similarity = F.arrow_udf(similarities, "double")
     links, pivots = None, 1
     while True:
         order = Window.partitionBy("key").orderBy("id")
@@ -194,19 +195,22 @@ def linked_texts(sketched: DataFrame) -> DataFrame:
         met = left.join(chosen, "key").filter(F.col("id") != F.col("pivot"))
         met = met.filter((F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")))
         met = met.filter(F.coalesce(F.abs(F.col("far") - F.col("pivot_far")) <= far + 1e-9, F.lit(True)))
-        pairs = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+        met = met.select("key", "id", "place", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+        # Stored, the pairs have a known size: where they are few, Spark sends them to the
+        # sketches, and only the shingles of texts to be compared are shuffled.
+        write_parquet(met.select("a", "b").distinct(), f"{base}/{pivots}")
+        pairs = read_parquet(spark, f"{base}/{pivots}")
+        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+        runs = sketched.select("id", "runs").join(ends, "id", "left_semi")
         found = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
         found = found.select("a", "b", similarity("runs_a", "runs_b").alias("alike")).checkpoint()
         new = found.filter(F.col("alike") >= SIMILARITY).select("a", "b")
         links = new if links is None else links.union(new)
-        both = found.union(found.select("b", "a", "alike")).toDF("id", "pivot", "alike")
-        first = chosen.filter("place = 1").select("key", F.col("pivot").alias("first"))
-        near = chosen.select("key", "pivot").join(both, "pivot").groupBy("key", "id").agg(F.max("alike").alias("best"))
-        at_first = first.join(both.withColumnRenamed("pivot", "first"), "first").select("key", "id", "alike")
-        rest = left.select("key", "id", "size", "open").join(
-            chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti"
+        seen = met.join(found, ["a", "b"]).groupBy("key", "id").agg(
+            F.max("alike").alias("best"), F.max(F.when(F.col("place") == 1, F.col("alike"))).alias("alike")
         )
-        rest = rest.join(near, ["key", "id"], "left").join(at_first, ["key", "id"], "left")
+        done = chosen.select("key", F.col("pivot").alias("id"))
+        rest = left.select("key", "id", "size", "open").join(done, ["key", "id"], "left_anti").join(seen, ["key", "id"], "left")
         rest = rest.select(
             "id", "key", "size", (1 - F.col("alike")).alias("far"),
             (F.col("open") & (F.coalesce("best", F.lit(0.0)) < SIMILARITY)).alias("open"),
