@@ -1,15 +1,15 @@
-"""Near-duplicate vectors by search in robust-pruned flat graphs.
-
-Vectors of one label are dealt to overlapping shards around fixed directions. In each
-shard every vector keeps a few diverse near neighbours; the lists a vector has from its
-shards are united. A greedy search then walks the graph from the shard's medoids towards
-each vector, and from there outwards for as long as it finds vectors within the cosine
-limit. Every search is audited: it must come upon the vector it looks for, else the vector
-is compared with its whole shard. Cosines are verified in double precision.
+"""Near-duplicate vectors and the groups they form.
+
+The vectors of one label are dealt to blocks, and every pair of blocks is compared whole,
+so no link is lost, however many vectors a label has. The work grows with the square of
+the distinct vectors in a label; any pair of blocks can run on any machine. Cosines close
+to the limit are computed again in double precision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,127 +20,51 @@ from tessera.llm.components import components
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 COSINE = 0.93
-SHARD = 2_500
-OVERLAP = 3
-DEGREE = 16
-NEAREST = 40
-SPREAD = 1.2
-MEDOIDS = 48
-BEAM = 24
-
-
-def directions(n: int, width: int) -> np.ndarray:
-    """``n`` fixed unit vectors, the same in every task."""
-    found = np.random.default_rng(41).standard_normal((n, width))
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
-
-
-def pruned_graph(x: np.ndarray) -> list[np.ndarray]:
-    """Up to ``DEGREE`` out-neighbours of each row of ``x``, plus the reverse edges.
-
-    From the nearest candidates on, one is kept unless a kept one is ``SPREAD`` times
-    nearer to it than the row itself is.
-    """
-    n, near = len(x), min(NEAREST, len(x) - 1)
-    links: list[list[int]] = [[] for _ in range(n)]
-    if near < 1:
-        return [np.zeros(0, dtype=np.int64)] * n
-    for low in range(0, n, 256):
-        rows = np.arange(low, min(low + 256, n))
-        alike = x[rows] @ x.T
-        alike[np.arange(len(rows)), rows] = -2.0
-        best = np.argpartition(-alike, near - 1, axis=1)[:, :near]
-        order = np.argsort(-np.take_along_axis(alike, best, axis=1), axis=1, kind="stable")
-        best = np.take_along_axis(best, order, axis=1)
-        to_row = 1 - np.take_along_axis(alike, best, axis=1)
-        between = 1 - np.einsum("rid,rjd->rij", x[best], x[best])
-        open_, kept = np.ones(best.shape, dtype=bool), np.zeros(best.shape, dtype=bool)
-        for k in range(near):
-            take = open_[:, k] & (kept.sum(axis=1) < DEGREE)
-            kept[take, k] = True
-            open_ &= ~(take[:, None] & (SPREAD * between[:, k] <= to_row))
-        for r, neighbours, chosen in zip(rows.tolist(), best, kept):
-            for place, v in enumerate(neighbours[chosen].tolist()):
-                links[r].append(v)
-                # The nearest ones always link back, so that every row can be reached.
-                if place < 3 or len(links[v]) < 4 * DEGREE:
-                    links[v].append(r)
-    return [np.unique(v) for v in links]
-
-
-def range_search(x: np.ndarray, graph: list[np.ndarray], cosine: float, chunk: int = 256):
-    """Yield (queries, found): pairs of rows of ``x`` whose cosine reaches the limit, for chunks of queries."""
-    n = len(x)
-    size = np.array([len(v) for v in graph])
-    first, flat = np.cumsum(size) - size, np.concatenate(graph).astype(np.int64) if n else np.zeros(0, dtype=np.int64)
-    medoids = np.unique(np.linspace(0, n - 1, MEDOIDS).astype(int))
-
-    def neighbours(q: np.ndarray, node: np.ndarray, visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count = size[node]
-        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[node], count)
-        key = np.unique(np.repeat(q, count) * n + flat[at])
-        key = key[~visited.ravel()[key]]
-        visited.ravel()[key] = True
-        return key // n, key % n
-
-    for low in range(0, n, chunk):
-        rows = np.arange(low, min(low + chunk, n))
-        visited = np.zeros((len(rows), n), dtype=bool)
-        visited[:, medoids] = True
-        score = np.full((len(rows), n), -2.0, dtype=np.float32)
-        score[:, medoids] = x[rows] @ x[medoids].T
-        ahead = score.copy()
-        for _ in range(4 * BEAM):  # step from the most similar vector not yet left, until it is one of no use
-            node = ahead.argmax(axis=1)
-            going = (ahead[np.arange(len(rows)), node] > -2.0) & (score[np.arange(len(rows)), rows] < 0.999)
-            if not going.any():
-                break
-            q = np.flatnonzero(going)
-            ahead[q, node[q]] = -2.0
-            q, v = neighbours(q, node[q], visited)
-            score[q, v] = ahead[q, v] = np.einsum("ij,ij->i", x[rows[q]], x[v])
-        lost = score[np.arange(len(rows)), rows] < 0.999
-        score[lost] = x[rows[lost]] @ x.T
-        visited[lost] = True
-        hits_q, hits_v = [], []
-        q, v = np.nonzero(score >= cosine - 1e-3)
-        while len(q):
-            exact = np.einsum("ij,ij->i", x[rows[q]], x[v]) >= cosine
-            q, v = q[exact], v[exact]
-            hits_q.append(q)
-            hits_v.append(v)
-            q, v = neighbours(q, v, visited)
-        yield rows[np.concatenate(hits_q)], np.concatenate(hits_v)
-
-
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    ids = shard["id"].to_numpy()
-    lists = pruned_graph(np.stack(shard["unit"].to_numpy()))
-    return pd.DataFrame({"id": ids, "near": [ids[v] for v in lists]})
-
-
-def _search(cosine: float):
-    def search(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        _, cell, low, high = key
-        shard = shard.sort_values("id")
-        ids, block, copies = (shard[c].to_numpy() for c in ("id", "block", "copies"))
-        x = np.stack(shard["unit"].to_numpy())
-        graph = []
-        for near in shard["near"]:
-            at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-            graph.append(at[ids[at] == near])
-        cells = np.array([np.pad(c, (0, OVERLAP - len(c)), constant_values=-1) for c in shard["cells"]])
+# Numbers in a block: 8,192 vectors of 64. A task holds two blocks.
+BLOCK = 2**19
+
+
+def near_pairs(x: np.ndarray, y: np.ndarray, cosine: float, chunk: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (rows of ``x``, rows of ``y``) whose cosine reaches the limit; all rows are unit vectors."""
+    short = y.astype(np.float32).T
+    for low in range(0, len(x), chunk):
+        alike = x[low : low + chunk].astype(np.float32) @ short
+        near = alike >= cosine
+        q, v = np.nonzero(np.abs(alike - cosine) < 1e-3)
+        near[q, v] = np.einsum("ij,ij->i", x[low + q], y[v]) >= cosine
+        q, v = np.nonzero(near)
+        yield low + q, v
+
+
+def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unite the groups of the linked places ``a`` and ``b``; ``root`` holds the smallest place of each one's group."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _compare(cosine: float):
+    def compare(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        low, high = key[-2:]
+        pair = pair.sort_values("id")
+        ids, block, copies = (pair[c].to_numpy() for c in ("id", "block", "copies"))
+        x = np.stack(pair["unit"].to_numpy())
+        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
         links, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for q, v in range_search(x, graph, cosine):
-            # A pair that meets in several shards counts in the first cell and block pair they share.
-            shared = (cells[q][:, :, None] == cells[v][:, None, :]) & (cells[q] >= 0)[:, :, None]
-            home = np.where(shared.any(axis=2), cells[q], np.iinfo(np.int32).max).min(axis=1) == cell
-            here = (np.minimum(block[q], block[v]) == low) & (np.maximum(block[q], block[v]) == high)
-            np.add.at(links, q[home & here & (q != v)], copies[v[home & here & (q != v)]])
-            np.minimum.at(root, q, v)
+        for q, v in near_pairs(x[one], x[two], cosine):
+            q, v = one[q], two[v]
+            q, v = q[q != v], v[q != v]
+            np.add.at(links, q, copies[v])
+            if low != high:
+                np.add.at(links, v, copies[q])
+            join_groups(root, q, v)
         return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
 
-    return search
+    return compare
 
 
 def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -148,8 +72,8 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Vectors link when their labels are equal and not NULL and their cosine is at least
     ``cosine``. Vectors that are NULL, empty or zero, or hold a NULL or non-finite number,
-    link with nothing; so do vectors of another length. Equal vectors count as one that is
-    searched for once, with as many copies.
+    link with nothing, and vectors of different lengths not with each other. Equal vectors
+    are compared once, as one vector with as many copies.
     """
     spark = vectors.sparkSession
     base = workspace.run_dir(spark, "vector_links")
@@ -163,28 +87,14 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     whole = rows.filter("usable").groupBy(*same).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by(F.transform("v", lambda c: c / F.col("norm")), "id").alias("unit")
     )
-    many = whole.groupBy("label").agg(F.count(F.lit(1)).alias("n")).withColumn("shards", F.ceil(F.col("n") / SHARD))
-
-    @F.pandas_udf("array<int>")
-    def nearest(unit: pd.Series, shards: pd.Series) -> pd.Series:
-        out = []
-        for u, n in zip(unit, shards.clip(upper=4096)):
-            alike = directions(int(n), len(u)) @ u if n > OVERLAP else np.zeros(int(n))
-            out.append(np.sort(np.argsort(-alike, kind="stable")[:OVERLAP]).astype(np.int32))
-        return pd.Series(out)
-
-    write_parquet(whole.join(many.select("label", "shards"), "label").withColumn("cells", nearest("unit", "shards")), f"{base}/distinct")
+    write_parquet(whole.withColumn("width", F.size("unit")), f"{base}/distinct")
     known = read_parquet(spark, f"{base}/distinct")
-    dealt = known.select("label", "id", "copies", "unit", "cells", F.explode("cells").alias("cell"))
-    blocks = dealt.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).alias("blocks"))
-    dealt = dealt.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    built = dealt.groupBy("label", "cell", "block").applyInPandas(_build, "id bigint, near array<bigint>")
-    write_parquet(built.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), f"{base}/graph")
-    # Shards over the size are searched in pairs of blocks, so a task never holds more than two.
-    other = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))).alias("other")
-    met = dealt.join(read_parquet(spark, f"{base}/graph"), "id").select("*", other)
+    blocks = known.groupBy("label", "width").agg(F.ceil(F.count(F.lit(1)) * F.col("width") / BLOCK).cast("int").alias("blocks"))
+    dealt = known.join(blocks, ["label", "width"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    met = dealt.select("label", "width", "id", "copies", "unit", "block", other)
     met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = met.groupBy("label", "cell", "low", "high").applyInPandas(_search(cosine), "id bigint, links bigint, root bigint")
+    found = met.groupBy("label", "width", "low", "high").applyInPandas(_compare(cosine), "id bigint, links bigint, root bigint")
     write_parquet(found, f"{base}/found")
     found = read_parquet(spark, f"{base}/found")
     groups = components(found.select("id", "root"), "id", "root")

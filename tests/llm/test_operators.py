@@ -1,6 +1,7 @@
 """The operators on small made-up rows: odd values, ties, repeats, and brute-force versions."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import language, order_minhash, packing, private_data, quality, sharding, vector_links
@@ -99,6 +100,27 @@ def test_vector_links_match_brute_force(spark):
         assert found[i].n_links == near, i
 
 
+def test_vector_links_of_a_large_label_match_brute_force(spark):
+    # Pairs close to the limit, and chains whose ends are linked only through later vectors.
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((12_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for step in (1, 2):
+        x[step * 4_000 : (step + 1) * 4_000] = x[(step - 1) * 4_000 : step * 4_000] + 0.045 * rng.standard_normal((4_000, 64))
+    x = x[rng.permutation(len(x))]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    group = np.arange(len(x))
+    near = [np.flatnonzero(row >= 0.93) for low in range(0, len(x), 1_000) for row in x[low : low + 1_000] @ x.T]
+    for _ in range(8):
+        group = np.array([group[n].min() for n in near])
+    links = np.array([len(n) - 1 for n in near])
+    assert links.max() >= 2
+    rows = pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": x.tolist(), "label": 0})
+    found = vector_links.vector_links(spark.createDataFrame(rows)).toPandas().sort_values("vec_id")
+    assert (found["n_links"].to_numpy() == links).all()
+    assert (found["component_id"].to_numpy() == group).all()
+
+
 def test_tree_marginals_match_enumeration():
     parents, unary, pair = [-1, 0, 0, 1], np.array([0.3, -1.0, 0.7, 0.2]), np.array([[0.5, -0.2], [-0.4, 0.9]])
     total, content = 0.0, np.zeros(4)
