@@ -115,20 +115,21 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     strict = occurrences(texts, STRICT, HINTS)
     passed = reduce(lambda a, b: a | b, ((F.col("kind") == k) & _valid(k, F.col("value")) for k in KINDS))
     loose = occurrences(texts, LOOSE, LOOSE_HINTS).withColumn("seed", F.lit(False))
+    matches = strict.filter(passed).withColumn("seed", F.lit(True)).unionByName(loose)
+    # A loose match that touches a strict one is a part of it, not another string in its
+    # context: look at the nearest strict ones on either side.
+    line = Window.partitionBy("id", "version").orderBy("start", F.desc("seed"))
+    matches = matches.withColumns({
+        "before": F.max(F.when(F.col("seed"), F.col("end"))).over(line.rowsBetween(Window.unboundedPreceding, -1)),
+        "after": F.min(F.when(F.col("seed"), F.col("start"))).over(line.rowsBetween(1, Window.unboundedFollowing)),
+    })
+    free = (F.coalesce("before", "start") <= F.col("start")) & (F.coalesce("after", "end") >= F.col("end"))
     path = f"{workspace.run_dir(spark, 'private_data')}/matches"
-    write_parquet(strict.filter(passed).withColumn("seed", F.lit(True)).unionByName(loose), path)
+    write_parquet(matches.filter(F.col("seed") | free).drop("before", "after"), path)
     found = read_parquet(spark, path)
     base = found.filter("seed").select("id", "version", "kind", "start", "end", F.lit(True).alias("base"))
     added = found.filter("not seed").join(trusted_values(found), ["kind", "value"], "left_semi")
-    added = added.select("id", "version", "kind", "start", "end", F.lit(False).alias("base"))
-    # An added span must not touch a strict one: look at the nearest on either side.
-    line = Window.partitionBy("id", "version").orderBy("start", F.desc("base"))
-    spans = base.union(added).withColumns({
-        "before": F.max(F.when(F.col("base"), F.col("end"))).over(line.rowsBetween(Window.unboundedPreceding, -1)),
-        "after": F.min(F.when(F.col("base"), F.col("start"))).over(line.rowsBetween(1, Window.unboundedFollowing)),
-    })
-    free = (F.coalesce("before", "start") <= F.col("start")) & (F.coalesce("after", "end") >= F.col("end"))
-    return spans.filter(F.col("base") | free).select("id", "version", "kind", "start", "end", "base")
+    return base.union(added.select("id", "version", "kind", "start", "end", F.lit(False).alias("base")))
 
 
 def _listed(spans: Column) -> Column:

@@ -83,6 +83,14 @@ def test_private_data_is_replaced(spark):
     assert clean == ["Mail [EMAIL] or [PHONE]; host [IP], not 10.0.0.777; card [CARD]."] * 2 + [None]
 
 
+def test_phone_numbers_without_plus_are_found_by_context(spark):
+    # Made-up numbers.
+    texts = [f"Please call +1 (017) 555-{n} today." for n in range(7700, 7740)] + ["Please call (018) 555-1234 today.", "Size (018) 555-9999 mm."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = [r.text for r in private_data.redacted(rows).orderBy("doc_id").collect()]
+    assert clean == ["Please call [PHONE] today."] * 41 + ["Size (018) 555-9999 mm."]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((60, 8))
