@@ -26,7 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
-UNSEEN = frozenset("script style noscript template head title iframe object svg canvas select textarea".split())
+# What a head may hold is unseen or empty, so the head itself needs no end tag.
+UNSEEN = frozenset("script style noscript template title iframe object svg canvas select textarea".split())
 CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
@@ -109,7 +110,7 @@ class PageTree(HTMLParser):
             if names[depth] not in ("p", "li", "td", "th", "dt", "dd"):
                 break
         self._end_block()
-        if tag in ("html", "body", "hr"):
+        if tag in ("html", "head", "body", "hr"):
             return
         words = re.findall("[a-z]+", " ".join([tag, *(v or "" for k, v in attrs if k in ("class", "id", "role"))]).lower())
         hints = tuple(i for i, group in enumerate(HINTS) if any(w in group for w in words))
@@ -117,7 +118,9 @@ class PageTree(HTMLParser):
         self.open.append(len(self.nodes) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in UNSEEN and not self.unseen:
+            self.handle_starttag(tag, attrs)
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:

@@ -144,3 +144,10 @@ def test_page_text_of_an_unseen_layout():
     text = model.main_text(page + "</p></div><div class=footer>(c)</div><script>x<p>y</p></script>")
     assert text.startswith("One & two three.\n\nA long tale.") and "Home" not in text and "(c)" not in text
     assert model.main_text("") == ""
+
+
+@pytest.mark.parametrize("start", ["<html><head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>", "<svg/>", "<iframe src=x />", "<a id=top />"])
+def test_page_text_after_elements_without_end_tag(start):
+    model = ContentModel(labelled_layouts(["Plain words of a story, told in order. And so on it goes. " * 8]))
+    story = "<div class=post><p>A long tale. " + "It went on. " * 20 + "</p></div>"
+    assert model.main_text(start + story) == model.main_text(story) != ""
