@@ -14,9 +14,10 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import workspace
@@ -28,6 +29,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 3
+# Texts of one sketch in a block; a task holds two blocks.
+BLOCK = 512
 
 # White space, punctuation and symbols in ASCII separate words; all other bytes belong to them.
 _IN_WORD = np.zeros(256, dtype=bool)
@@ -169,57 +172,87 @@ def similarities(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([alignment(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.float64())
 
 
+def _linked(pairs: DataFrame, sketched: DataFrame, path: str) -> DataFrame:
+    """Those of the ``pairs`` (a, b) of ids whose texts are similar enough."""
+    # Stored, the pairs have a known size: where they are few, Spark sends them to the
+    # sketches, and only the shingles of texts to be compared are shuffled.
+    write_parquet(pairs.distinct(), path)
+    pairs = read_parquet(pairs.sparkSession, path)
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    runs = sketched.select("id", "runs").join(ends, "id", "left_semi")
+    found = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    return found.filter(F.arrow_udf(similarities, "double")("runs_a", "runs_b") >= SIMILARITY).select("a", "b").checkpoint()
+
+
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
+    """How many shingles each text of ``a`` has in common with each of ``b``."""
+    flat, place = np.unique(np.concatenate(a + b), return_inverse=True)
+    owner = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in a + b])
+    sides = [np.bincount(place[side], minlength=len(flat)) > 0 for side in (owner < len(a), owner >= len(a))]
+    column = np.where(sides[0] & sides[1], np.cumsum(sides[0] & sides[1]) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    out = np.zeros((len(a), len(b)), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1, chunk):
+        part = slice(*np.searchsorted(column, [low, low + chunk]))
+        has = np.zeros((len(a) + len(b), chunk), dtype=np.float32)
+        has[owner[part], column[part] - low] = 1
+        out += has[: len(a)] @ has[len(a) :].T
+    return out
+
+
+def _across(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the classes of two blocks of texts. Only texts with enough shingles in common are aligned."""
+    one, two = (pair[pair["block"] == block] for block in key[-2:])
+    runs = [[np.asarray(x) for x in side["runs"]] for side in (one, two)]
+    ids, classes = [side["id"].to_numpy() for side in (one, two)], [side["class"].to_numpy() for side in (one, two)]
+    links: list[tuple[int, int]] = []
+    if len(one) and len(two):
+        sizes = [np.array([len(x) for x in side]) for side in runs]
+        least = SIMILARITY / (1 + SIMILARITY) * (sizes[0][:, None] + sizes[1][None, :]) - 1e-3
+        near = (common_shingles(*runs) >= least) & (classes[0][:, None] != classes[1][None, :])
+        root = {c: c for side in classes for c in side.tolist()}
+
+        def top(c: int) -> int:
+            while root[c] != c:
+                root[c] = c = root[root[c]]
+            return c
+
+        for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
+            a, b = top(int(classes[0][i])), top(int(classes[1][j]))
+            if a != b and alignment(runs[0][i], runs[1][j]) >= SIMILARITY:
+                root[a] = b
+                links.append((ids[0][i], ids[1][j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def linked_texts(sketched: DataFrame) -> DataFrame:
-    """Links (a, b) between texts of a stored sketch table.
+    """Links (a, b) between texts of a stored sketch table that join all similar texts sharing a sketch.
 
-    In every group of texts that share a sketch some are made pivots and compared with all
-    others there; a pivot is then done. The others stay as long as one of them is linked to
-    no pivot yet, and each round takes four times as many pivots. One minus the similarity
-    is a metric, so two texts whose distances to an earlier pivot differ by more than the
-    limit can't be similar and aren't compared.
+    First the texts of every sketch are compared with the first one there, which joins the
+    many copies of a text. Where a sketch still has texts of several classes, all its pairs
+    of different classes are looked at, in pairs of blocks that may run anywhere.
     """
-    spark, far = sketched.sparkSession, 1 - SIMILARITY
+    spark = sketched.sparkSession
     workspace.ensure_checkpoint_dir(spark)
     base = workspace.run_dir(spark, "near_duplicate_pairs")
-    sizes = sketched.select("id", "size")
-    keyed = sketched.filter("size > 0").select("id", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    left = keyed.join(shared, "key").join(sizes, "id").withColumns({"far": F.lit(None).cast("double"), "open": F.lit(True)})
-    left = left.checkpoint()
-    similarity = F.arrow_udf(similarities, "double")
-    links, pivots = None, 1
-    while True:
-        order = Window.partitionBy("key").orderBy("id")
-        chosen = left.filter("open").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= pivots)
-        chosen = chosen.select("key", F.col("id").alias("pivot"), F.col("far").alias("pivot_far"), F.col("size").alias("pivot_size"), "place")
-        met = left.join(chosen, "key").filter(F.col("id") != F.col("pivot"))
-        met = met.filter((F.least("size", "pivot_size") >= SIMILARITY * F.greatest("size", "pivot_size")))
-        met = met.filter(F.coalesce(F.abs(F.col("far") - F.col("pivot_far")) <= far + 1e-9, F.lit(True)))
-        met = met.select("key", "id", "place", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        # Stored, the pairs have a known size: where they are few, Spark sends them to the
-        # sketches, and only the shingles of texts to be compared are shuffled.
-        write_parquet(met.select("a", "b").distinct(), f"{base}/{pivots}")
-        pairs = read_parquet(spark, f"{base}/{pivots}")
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-        runs = sketched.select("id", "runs").join(ends, "id", "left_semi")
-        found = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-        found = found.select("a", "b", similarity("runs_a", "runs_b").alias("alike")).checkpoint()
-        new = found.filter(F.col("alike") >= SIMILARITY).select("a", "b")
-        links = new if links is None else links.union(new)
-        seen = met.join(found, ["a", "b"]).groupBy("key", "id").agg(
-            F.max("alike").alias("best"), F.max(F.when(F.col("place") == 1, F.col("alike"))).alias("alike")
-        )
-        done = chosen.select("key", F.col("pivot").alias("id"))
-        rest = left.select("key", "id", "size", "open").join(done, ["key", "id"], "left_anti").join(seen, ["key", "id"], "left")
-        rest = rest.select(
-            "id", "key", "size", (1 - F.col("alike")).alias("far"),
-            (F.col("open") & (F.coalesce("best", F.lit(0.0)) < SIMILARITY)).alias("open"),
-        )
-        waiting = rest.filter("open").select("key").distinct()
-        left = rest.join(waiting, "key").select("id", "key", "size", "far", "open").checkpoint()
-        if left.isEmpty():
-            return links
-        pivots *= 4
+    keyed = sketched.filter("size > 0").select("id", "size", F.explode(F.array_distinct("keys")).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    keyed = keyed.join(first.select("key", "first"), "key").checkpoint()
+    close = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+    met = keyed.filter((F.col("id") != F.col("first.id")) & close("size", "first.size"))
+    links = _linked(met.select(F.col("first.id").alias("a"), F.col("id").alias("b")), sketched, f"{base}/first")
+    classes = components(links, "a", "b").toDF("id", "class")
+    classed = keyed.select("key", "id", "size").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    mixed = classed.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
+    )
+    texts = classed.join(mixed.filter("low < high").select("key", "blocks"), "key")
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = texts.select("key", "id", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = texts.join(sketched.select("id", "runs"), "id").groupBy("key", "low", "high")
+    return links.union(met.applyInPandas(_across, "a bigint, b bigint").checkpoint())
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

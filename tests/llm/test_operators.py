@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tessera.llm import language, order_minhash, packing, private_data, quality, sharding, vector_links
+from tessera.llm.components import components
 from tessera.llm.page_text import ContentModel, labelled_layouts, marginals
 
 DOCS = "doc_id bigint, text string, lang string, source string, score int"
@@ -48,6 +49,18 @@ def test_near_duplicates_share_a_class(docs):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 4}
 
 
+def test_chains_in_a_large_group_are_one_class(spark):
+    # Made-up shingles, all texts sharing one sketch: 1, 50, 51 and 2 are a chain, each similar to the next only.
+    chain = [[1000 * k + i if i < 8 * k and i >= 8 * (k - 1) else i for i in range(100)] for k in range(4)]
+    for k in range(1, 4):
+        chain[k][: 8 * (k - 1)] = chain[k - 1][: 8 * (k - 1)]
+    runs = dict(zip((1, 50, 51, 2), chain)) | {i: list(range(10_000 * i, 10_000 * i + 100)) for i in range(3, 40)}
+    rows = [(i, i, 100, [7], x) for i, x in runs.items()]
+    table = spark.createDataFrame(rows, "id bigint, same bigint, size int, keys array<bigint>, runs array<int>")
+    found = components(order_minhash.linked_texts(table), "a", "b").collect()
+    assert {r.id: r.component_id for r in found} == dict.fromkeys((1, 2, 50, 51), 1)
+
+
 def test_shards_are_even_and_gapless(spark, docs):
     rows = sharding.interleave(docs, "doc_id", "source", 3).collect()
     slots = sorted((r.shard, r.slot) for r in rows)
