@@ -281,6 +281,9 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, the one with the smallest id."""
-    kept = duplicate_classes(docs).filter("id = class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one document of each near-duplicate class, the one with the smallest id.
+
+    Rows with a NULL ``doc_id`` are all kept, as nothing tells them apart.
+    """
+    classes = duplicate_classes(docs).groupBy("id").agg(F.max(F.col("id") == F.col("class_id")).alias("kept"))
+    return docs.join(classes.filter("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")

@@ -179,7 +179,7 @@ def redacted(docs: DataFrame) -> DataFrame:
     rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text")))
     keyed = docs.withColumn("_version", F.xxhash64("text"))
     spans = spans_by_text(docs).toDF("_doc_id", "_version_found", "_spans")
-    same = (keyed["doc_id"] == spans["_doc_id"]) & (keyed["_version"] == spans["_version_found"])
+    same = keyed["doc_id"].eqNullSafe(spans["_doc_id"]) & (keyed["_version"] == spans["_version_found"])
     joined = keyed.join(spans, same, "left")
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", empty, replace, rest))
     return joined.withColumn("text", clean).select(*docs.columns)

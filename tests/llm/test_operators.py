@@ -49,6 +49,13 @@ def test_near_duplicates_share_a_class(docs):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 4}
 
 
+def test_documents_without_id_are_kept_and_redacted(spark):
+    # Made-up address.
+    rows = [(None, "Mail a.b@c.example.org now."), (1, "one two three four five six"), (2, "one two three four five six")]
+    kept = order_minhash.without_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {(r.doc_id, r.text) for r in private_data.redacted(kept).collect()} == {(None, "Mail [EMAIL] now."), rows[1]}
+
+
 def test_chains_in_a_large_group_are_one_class(spark):
     # Made-up shingles, all texts sharing one sketch: 1, 50, 51 and 2 are a chain, each similar to the next only.
     chain = [[1000 * k + i if i < 8 * k and i >= 8 * (k - 1) else i for i in range(100)] for k in range(4)]
