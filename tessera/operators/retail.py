@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import calendar_parts, parse_invoice_date
+from tessera.operators.ranks import rows_below
 from tessera.operators.topn import rank_within, top_n
+from tessera.workspace import ensure_checkpoint_dir
 
 RAW_SALES_TYPES = {
     "InvoiceNo": "string",
@@ -61,6 +63,15 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def cancelled_sales(raw: DataFrame) -> DataFrame:
+    """Typed lines that return goods: the invoice starts with upper-case ``C``, quantity is below 0, the customer is known.
+
+    Their price doesn't matter. Dates are parsed as in ``clean_sales``.
+    """
+    returned = F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0) & F.col("CustomerID").isNotNull()
+    return conform_raw_sales(raw).filter(returned).withColumn("InvoiceDate", parse_invoice_date("InvoiceDate"))
+
+
 def invoice_date_audit(raw: DataFrame) -> DataFrame:
     """Each distinct raw date text with its parsed time (NULL if it fails) and line count."""
     return (
@@ -242,13 +253,17 @@ def top_customers_per_country(clean: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def _finite(name: str):
+    return ~F.isnan(name) & (F.abs(name) < float("inf"))
+
+
 def country_customer_share(clean: DataFrame) -> DataFrame:
     """Each customer's revenue and share of the revenue of their country.
 
-    Lines with a NaN total are left out, since one would void its whole country.
+    Lines with a NaN or infinite total are left out, since one would void its whole country.
     A missing country is a country of its own.
     """
-    spent = clean.filter(~F.isnan("TotalPrice")).groupBy("Country", "CustomerID").agg(F.sum("TotalPrice").alias("Revenue"))
+    spent = clean.filter(_finite("TotalPrice")).groupBy("Country", "CustomerID").agg(F.sum("TotalPrice").alias("Revenue"))
     whole = spent.groupBy(F.col("Country").alias("_country")).agg(F.sum("Revenue").alias("_total"))
     shared = spent.join(whole, F.col("Country").eqNullSafe(F.col("_country")))
     return shared.select("Country", "CustomerID", "Revenue", (F.col("Revenue") / F.col("_total")).alias("share"))
@@ -269,3 +284,28 @@ def customer_retention(clean: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
     )
+
+
+def customer_rfm(clean: DataFrame) -> DataFrame:
+    """Recency, frequency and money spent per customer, each scored from 1 (worst) to 5 (best).
+
+    A score is 1 plus five times the share of customers that do strictly worse, rounded down,
+    so equal values score the same. Lines without a date or with a total that isn't finite are
+    left out. Days are counted to the latest date of all customers; money is rounded to cents.
+    """
+    dated = clean.filter(F.col("InvoiceDate").isNotNull() & _finite("TotalPrice"))
+    latest = dated.agg(F.max("InvoiceDate")).scalar()
+    customers = dated.groupBy("CustomerID").agg(
+        F.datediff(latest, F.max("InvoiceDate")).alias("recency_days"),
+        F.count_distinct("InvoiceNo").alias("frequency"),
+        F.round(F.sum("TotalPrice"), 2).alias("monetary"),
+    )
+    # One row per customer is kept in the shared folder, as each of the three scores reads it again.
+    ensure_checkpoint_dir(clean.sparkSession)
+    customers = customers.withColumn("_days", -F.col("recency_days")).checkpoint()
+    total = customers.agg(F.count(F.lit(1))).scalar()
+    ranked = customers
+    for measure, below in (("_days", "_r"), ("frequency", "_f"), ("monetary", "_m")):
+        ranked = ranked.join(rows_below(customers, measure, below), measure)
+    scores = [(1 + F.floor(5 * F.col(below) / total)).cast("int").alias(name) for below, name in (("_r", "r_score"), ("_f", "f_score"), ("_m", "m_score"))]
+    return ranked.select("CustomerID", "recency_days", "frequency", "monetary", *scores)

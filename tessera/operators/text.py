@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.tokens import WORD_PATTERN, kept_tokens, tokens
 from tessera.workspace import ensure_checkpoint_dir
-from tessera.operators.topn import top_n
+from tessera.operators.topn import rank_within, top_n
 
 
 def corpus_tokens(
@@ -145,3 +145,26 @@ def approx_top_terms(
     total = merged.filter(F.col("word").isNull()).agg(F.sum("count")).scalar()
     estimates = merged.filter(F.col("word").isNotNull()).withColumn("tf", F.col("count") / total)
     return top_n(estimates, [F.desc("count"), F.asc("word")], n)
+
+
+def document_keywords(
+    docs: DataFrame, n: int = 10, min_word_length: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The ``n`` words that set each document apart: (id, rank, word, count, tf, score).
+
+    ``tf`` is the word's share of the document's kept tokens and ``score`` is
+    ``tf * ln(N / df)``, with N the documents that hold a kept token and df those that hold
+    the word. Ties go to the word first in order. Documents without a kept token have no row.
+
+    A document's words are counted inside the task that reads it; afterwards only distinct
+    words travel, each with its count.
+    """
+    words = docs.select(id_col, kept_tokens(text_col, min_word_length).alias("_words"))
+    words = words.select(id_col, F.size("_words").alias("_tokens"), F.explode("_words").alias("word"))
+    counts = words.groupBy(id_col, "_tokens", "word").agg(F.count(F.lit(1)).alias("count"))
+    known = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    total = counts.agg(F.count_distinct(id_col)).scalar()
+    tf = F.col("count") / F.col("_tokens")
+    scored = counts.join(known, "word").select(id_col, "word", "count", tf.alias("tf"), (tf * F.ln(total / F.col("_df"))).alias("score"))
+    ranked = rank_within(scored, [id_col], [F.desc("score"), F.asc("word")], n)
+    return ranked.select(id_col, "rank", "word", "count", "tf", "score")

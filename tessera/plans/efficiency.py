@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import workspace
 from tessera.operators import efficiency as eff
+from tessera.operators import player_value
 from tessera.plans.labelled import as_labelled_rows
 from tessera.sources import csv as csv_source
 from tessera.sources.tables import read_parquet, read_table, write_parquet, write_partitioned
@@ -18,6 +19,7 @@ from tessera.sources.tables import read_parquet, read_table, write_parquet, writ
 PLAYERS = "player_register"
 SALARIES = "player_salaries"
 STATS = "season_stats"
+WORKBOOK = "salary_workbook"
 
 
 # Jobs ---------------------------------------------------------------------
@@ -161,3 +163,14 @@ def efficiency_task_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_efficiency_table(*_sources(spark, tables_dir), f"{base}/efficiency")
     results = run_efficiency_ranking(spark, f"{base}/efficiency", 5, f"{base}/top_players")
     return as_labelled_rows(results)
+
+
+def player_season_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One value row per player and season, with a reason where statistics are missing."""
+    return player_value.player_season_value(*_sources(spark, tables_dir))
+
+
+def team_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five teams of each season with the lowest payroll per efficiency unit."""
+    tables = (read_table(spark, tables_dir, name) for name in (SALARIES, STATS, WORKBOOK))
+    return player_value.team_value_ranking(*tables, 5)

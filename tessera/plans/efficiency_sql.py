@@ -69,3 +69,47 @@ UNION ALL SELECT 'salaries_with_names', COUNT(*) FROM named
 UNION ALL SELECT 'joined', COUNT(*) FROM joined
 UNION ALL SELECT 'efficiency_rows', COUNT(*) FROM tbl
 """
+
+PLAYER_SEASON_VALUE_SQL = r"""
+WITH paid AS (
+  SELECT player_id, season_end AS season_year, SUM(CAST(salary AS DOUBLE)) AS Salary
+  FROM (SELECT DISTINCT * FROM player_salaries) GROUP BY 1, 2),
+stats AS (
+  SELECT DISTINCT * EXCLUDE (idx), regexp_replace(Player, '\*$', '') AS player_name, CAST(trunc(Year) AS INT) AS season_year
+  FROM season_stats),
+candidates AS (
+  SELECT s.* FROM stats s
+  WHERE Tm = 'TOT' OR NOT EXISTS (
+    SELECT 1 FROM stats t WHERE t.player_name = s.player_name AND t.season_year = s.season_year AND t.Tm = 'TOT')),
+counted AS (SELECT *, COUNT(*) OVER (PARTITION BY player_name, season_year) AS n FROM candidates),
+judged AS (
+  SELECT DISTINCT p.player_id, p.season_year, r.name AS player_name, Salary,
+         CASE WHEN r._id IS NULL THEN 'unknown_player'
+              WHEN (SELECT COUNT(*) FROM player_register o WHERE o.name = r.name) > 1 THEN 'shared_name'
+              WHEN n IS NULL THEN 'no_stats' WHEN n > 1 THEN 'unclear_stats' ELSE 'matched' END AS status,
+         CASE WHEN n = 1 THEN c.PTS END AS PTS, CASE WHEN n = 1 THEN c.TRB END AS TRB, CASE WHEN n = 1 THEN c.AST END AS AST
+  FROM paid p LEFT JOIN player_register r ON p.player_id = r._id
+  LEFT JOIN counted c ON c.player_name = r.name AND c.season_year = p.season_year)
+SELECT player_id, season_year, player_name, status, Salary, PTS, TRB, AST, PTS + TRB + AST AS efficiency,
+       CASE WHEN PTS + TRB + AST > 0 THEN Salary / (PTS + TRB + AST) END AS cost_per_efficiency
+FROM (SELECT player_id, season_year, player_name, status, Salary, CASE WHEN status = 'matched' THEN PTS END AS PTS,
+             CASE WHEN status = 'matched' THEN TRB END AS TRB, CASE WHEN status = 'matched' THEN AST END AS AST FROM judged)
+"""
+
+TEAM_VALUE_RANKING_SQL = """
+WITH pairs AS (
+  SELECT team AS code, full_team_name, COUNT(*) AS n FROM salary_workbook
+  WHERE team IS NOT NULL AND full_team_name IS NOT NULL GROUP BY 1, 2),
+names AS (
+  SELECT code, full_team_name AS Team FROM pairs
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY code ORDER BY n DESC, full_team_name) = 1),
+payrolls AS (SELECT team AS Team, season_end AS season_year, SUM(CAST(salary AS DOUBLE)) AS payroll FROM player_salaries GROUP BY 1, 2),
+scores AS (
+  SELECT Team, CAST(trunc(Year) AS INT) AS season_year, SUM(PTS + TRB + AST) AS efficiency
+  FROM season_stats JOIN names ON Tm = code WHERE Tm <> 'TOT' GROUP BY 1, 2),
+ranked AS (
+  SELECT season_year, Team, payroll, efficiency, payroll / efficiency AS cost_per_efficiency,
+         CAST(ROW_NUMBER() OVER (PARTITION BY season_year ORDER BY payroll / efficiency, Team) AS INT) AS rank
+  FROM payrolls JOIN scores USING (Team, season_year) WHERE payroll > 0 AND efficiency > 0)
+SELECT season_year, rank, Team, payroll, efficiency, cost_per_efficiency FROM ranked WHERE rank <= 5
+"""

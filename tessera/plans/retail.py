@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import workspace
-from tessera.operators import profile, retail
+from tessera.operators import baskets, profile, retail, returns
 from tessera.plans.labelled import as_labelled_rows
 from tessera.sources import csv as csv_source
 from tessera.sources.tables import read_parquet, read_table, write_parquet
@@ -262,3 +262,18 @@ def country_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly customer cohorts and how many of each buy again."""
     return retail.customer_retention(clean_lines(spark, tables_dir))
+
+
+def return_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units matched to the same customer's earlier purchases of the product."""
+    return returns.match_returns(clean_lines(spark, tables_dir), retail.cancelled_sales(raw_lines(spark, tables_dir)))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five companions most often bought on the same invoice, for every product."""
+    return baskets.bought_together(clean_lines(spark, tables_dir), 5)
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's recency, frequency and spend, each scored from 1 to 5."""
+    return retail.customer_rfm(clean_lines(spark, tables_dir))

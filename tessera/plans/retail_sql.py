@@ -172,3 +172,49 @@ SELECT COUNT(DISTINCT InvoiceNo) AS Unique_Invoices, COUNT(DISTINCT StockCode) A
        COUNT(DISTINCT CustomerID) AS Unique_Customers, COUNT(DISTINCT Country) AS Unique_Countries
 FROM clean
 """
+
+# Every purchase and return one row, in order of time; purchases of the same minute first.
+RETURN_MATCHING_SQL = _WITH_CLEAN + r"""
+, moves AS (
+  SELECT CustomerID, StockCode, InvoiceDate AS moment, Quantity AS bought, 0 AS returned FROM clean
+  UNION ALL
+  SELECT CustomerID, StockCode,
+         CASE WHEN regexp_full_match(InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
+              THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS moment, 0, -Quantity
+  FROM invoice_lines WHERE starts_with(InvoiceNo, 'C') AND Quantity < 0 AND CustomerID IS NOT NULL),
+running AS (
+  SELECT *, SUM(returned - bought) OVER (PARTITION BY CustomerID, StockCode ORDER BY moment, returned ROWS UNBOUNDED PRECEDING) AS excess
+  FROM moves WHERE moment IS NOT NULL),
+pairs AS (
+  SELECT CustomerID, StockCode, SUM(bought) AS bought, SUM(returned) AS returned, GREATEST(MAX(excess), 0) AS unmatched
+  FROM running GROUP BY 1, 2)
+SELECT CustomerID, StockCode, CAST(bought AS BIGINT) AS bought_units, CAST(returned AS BIGINT) AS returned_units,
+       CAST(returned - unmatched AS BIGINT) AS matched_units, CAST(unmatched AS BIGINT) AS unmatched_units,
+       CAST(bought - returned + unmatched AS BIGINT) AS net_units
+FROM pairs WHERE returned > 0
+"""
+
+BOUGHT_TOGETHER_SQL = _WITH_CLEAN + """
+, items AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean),
+held AS (SELECT StockCode, COUNT(*) AS baskets FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.StockCode, b.StockCode AS companion, COUNT(*) AS baskets_together
+  FROM items a JOIN items b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY StockCode ORDER BY baskets_together DESC, companion) AS INT) AS rank FROM pairs)
+SELECT r.StockCode, rank, companion, baskets_together, baskets_together / a.baskets AS confidence,
+       (baskets_together / a.baskets) / (b.baskets / (SELECT COUNT(DISTINCT InvoiceNo) FROM items)) AS lift
+FROM ranked r JOIN held a ON r.StockCode = a.StockCode JOIN held b ON r.companion = b.StockCode WHERE rank <= 5
+"""
+
+CUSTOMER_RFM_SQL = _WITH_CLEAN + """
+, dated AS (SELECT * FROM clean WHERE InvoiceDate IS NOT NULL AND isfinite(TotalPrice)),
+customers AS (
+  SELECT CustomerID, CAST(date_diff('day', MAX(InvoiceDate), (SELECT MAX(InvoiceDate) FROM dated)) AS INT) AS recency_days,
+         COUNT(DISTINCT InvoiceNo) AS frequency, ROUND(SUM(TotalPrice), 2) AS monetary
+  FROM dated GROUP BY 1)
+SELECT *, CAST(1 + (5 * (RANK() OVER (ORDER BY recency_days DESC) - 1)) // COUNT(*) OVER () AS INT) AS r_score,
+       CAST(1 + (5 * (RANK() OVER (ORDER BY frequency) - 1)) // COUNT(*) OVER () AS INT) AS f_score,
+       CAST(1 + (5 * (RANK() OVER (ORDER BY monetary) - 1)) // COUNT(*) OVER () AS INT) AS m_score
+FROM customers
+"""

@@ -84,3 +84,8 @@ def term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_term_report(
         spark, f"{tables_dir.rstrip('/')}/{CORPUS}.parquet", output=out, input_format="parquet"
     )
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best set each document apart from the others."""
+    return text.document_keywords(read_table(spark, tables_dir, "documents"), 10, 4)

@@ -6,7 +6,7 @@ from tessera.plans import efficiency, efficiency_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import tables_dir
 
-TABLES = ["player_register", "player_salaries", "season_stats"]
+TABLES = ["player_register", "player_salaries", "season_stats", "salary_workbook"]
 
 CASES = [
     (efficiency.project_players, efficiency_sql.PROJECT_PLAYERS_SQL, False),
@@ -22,6 +22,8 @@ CASES = [
     (efficiency.season_slice, efficiency_sql.SEASON_SLICE_SQL, False),
     (efficiency.ranking_summary, efficiency_sql.RANKING_SUMMARY_SQL, False),
     (efficiency.join_audit, efficiency_sql.JOIN_AUDIT_SQL, False),
+    (efficiency.player_season_value, efficiency_sql.PLAYER_SEASON_VALUE_SQL, False),
+    (efficiency.team_value_ranking, efficiency_sql.TEAM_VALUE_RANKING_SQL, False),
 ]
 
 

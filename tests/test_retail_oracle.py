@@ -29,6 +29,9 @@ CASES = [
     (retail.top_products_per_country, retail_sql.TOP_PRODUCTS_PER_COUNTRY_SQL, False),
     (retail.top_customers_per_country, retail_sql.TOP_CUSTOMERS_PER_COUNTRY_SQL, False),
     (retail.customer_report_csv, retail_sql.CUSTOMER_STATISTICS_SQL, True),
+    (retail.return_matching, retail_sql.RETURN_MATCHING_SQL, False),
+    (retail.bought_together, retail_sql.BOUGHT_TOGETHER_SQL, False),
+    (retail.customer_rfm, retail_sql.CUSTOMER_RFM_SQL, False),
 ]
 
 

@@ -118,3 +118,16 @@ def test_term_report_writes_one_file(spark, scratch, fmt):
     assert len(files) == 1
     back = spark.read.option("header", True).csv(str(out)) if fmt == "csv" else spark.read.parquet(str(out))
     assert [r[0] for r in back.collect()] == ["banana", "apple"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_keywords_match_reference_sql(spark, sf):
+    d = tables_dir(sf)
+    assert_same_rows(spark_rows(text_plans.document_keywords(spark, d)), duckdb_rows(d, text_sql.DOCUMENT_KEYWORDS_SQL, ["documents"]))
+
+
+def test_keywords_of_small_documents(spark):
+    docs = [(1, "Tree tree house\nred"), (2, "tree"), (3, None), (4, "a b"), (5, "tree")]
+    got = spark_rows(text.document_keywords(spark.createDataFrame(docs, "doc_id long, text string"), 1))
+    # "tree" is in all three documents that have words long enough, so it says nothing.
+    assert_same_rows(got, [(1, 1, "house", 1, 1 / 3, math.log(3) / 3), (2, 1, "tree", 1, 1.0, 0.0), (5, 1, "tree", 1, 1.0, 0.0)])
