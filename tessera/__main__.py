@@ -5,6 +5,8 @@
     python -m tessera efficiency --players P --salaries S --stats T --output DIR [--top 5] [--csv]
     python -m tessera salary --input ROWS --table DIR [--season 2016] [--workbooks]
 
+With --replace, a job takes the place of what an earlier run left at its output folder; without
+it, the folder must be new. Nothing is deleted: see ``tessera.sources.outputs``.
 Inputs are Parquet unless ``--csv`` (or ``--workbooks`` for .xlsx files) says otherwise.
 Reports are printed as the first rows of each result; every result is also a
 DataFrame returned by the matching ``tessera.plans`` function.
@@ -17,6 +19,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tessera import workspace
+from tessera.sources.outputs import replace_output
 
 
 def _session() -> SparkSession:
@@ -63,24 +66,33 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--season", type=int, default=2016)
     s.add_argument("--workbooks", action="store_true", help="input is a folder of .xlsx workbooks")
 
+    for job in (r, t, e):
+        job.add_argument("--replace", action="store_true", help="take the place of an earlier run's output")
+
     args = parser.parse_args(argv)
     spark = _session()
 
+    def written(path: str | None, write):
+        """Run a job that writes to ``path``, or to a new folder that replaces what is there."""
+        return replace_output(spark, path, write) if path and args.replace else write(path)
+
     if args.job == "retail":
         from tessera.plans import retail
         from tessera.sources.csv import read_sales_csv
 
         raw = read_sales_csv(spark, args.input) if args.csv else spark.read.parquet(args.input)
-        _show(retail.run_retail_tasks(raw, args.work_dir, tuple(args.tasks.split(","))))
+        _show(written(args.work_dir, lambda folder: retail.run_retail_tasks(raw, folder, tuple(args.tasks.split(",")))))
     elif args.job == "text":
         from tessera.plans import text
 
         fmt = "parquet" if args.input.rstrip("/").endswith(".parquet") else "text"
-        result = text.run_term_report(
-            spark, args.input, top=args.top, min_length=args.min_length,
-            output=args.output, fmt=args.format, input_format=fmt,
-        )
-        _show({"top_terms": result})
+
+        def report(folder):
+            return text.run_term_report(
+                spark, args.input, top=args.top, min_length=args.min_length, output=folder, fmt=args.format, input_format=fmt
+            )
+
+        _show({"top_terms": written(args.output, report)})
     elif args.job == "efficiency":
         from tessera.plans import efficiency
 
@@ -88,9 +100,13 @@ def main(argv: list[str] | None = None) -> None:
             sources = efficiency.read_sources_csv(spark, args.players, args.salaries, args.stats)
         else:
             sources = tuple(spark.read.parquet(p) for p in (args.players, args.salaries, args.stats))
-        table_path = f"{args.output.rstrip('/')}/efficiency"
-        efficiency.run_efficiency_table(*sources, table_path)
-        _show(efficiency.run_efficiency_ranking(spark, table_path, args.top, f"{args.output.rstrip('/')}/top_players"), 200)
+
+        def ranking(folder):
+            folder = folder.rstrip("/")
+            efficiency.run_efficiency_table(*sources, f"{folder}/efficiency")
+            return efficiency.run_efficiency_ranking(spark, f"{folder}/efficiency", args.top, f"{folder}/top_players")
+
+        _show(written(args.output, ranking), 200)
     elif args.job == "salary":
         from tessera.operators import salary as salary_ops
         from tessera.plans import salary

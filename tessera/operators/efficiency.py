@@ -9,6 +9,8 @@ adaptive execution splits a skewed join key across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ TABLE_COLUMNS = [
     "efficiency",
     "cost_per_efficiency",
 ]
+# As stored: the partition column comes last.
+TABLE_SCHEMA = (
+    "Player string, Team string, Salary double, PTS double, TRB double, AST double, "
+    "efficiency double, cost_per_efficiency double, season_year int"
+)
 
 
 def project_players(register: DataFrame) -> DataFrame:
@@ -77,9 +84,9 @@ def efficiency_scores(joined: DataFrame) -> DataFrame:
     )
 
 
-def valid_efficiency(scored: DataFrame) -> DataFrame:
-    """Rows with salary and all stats present and positive efficiency and cost, as table columns."""
-    kept = scored.filter(
+def _is_valid():
+    """Whether salary and all stats are present and efficiency and cost positive."""
+    return (
         F.col("Salary").isNotNull()
         & F.col("PTS").isNotNull()
         & F.col("TRB").isNotNull()
@@ -87,7 +94,11 @@ def valid_efficiency(scored: DataFrame) -> DataFrame:
         & (F.col("efficiency") > 0)
         & (F.col("cost_per_efficiency") > 0)
     )
-    return kept.withColumnRenamed("player_name", "Player").select(*TABLE_COLUMNS)
+
+
+def valid_efficiency(scored: DataFrame) -> DataFrame:
+    """Rows with salary and all stats present and positive efficiency and cost, as table columns."""
+    return scored.filter(_is_valid()).withColumnRenamed("player_name", "Player").select(*TABLE_COLUMNS)
 
 
 def efficiency_rows(register: DataFrame, salaries: DataFrame, stats: DataFrame) -> DataFrame:
@@ -147,22 +158,15 @@ def season_slice(table: DataFrame, season: int, season_col: str = "season_year")
 
 
 def join_audit(register: DataFrame, salaries: DataFrame, stats: DataFrame) -> DataFrame:
-    """Row counts at each stage of the efficiency job: inputs, after each join, final rows."""
-    players = project_players(register)
-    projected = project_salaries(salaries)
-    named = join_salary_names(projected, players)
-    joined = join_season_stats(named, project_season_stats(stats))
-    final = valid_efficiency(efficiency_scores(joined))
-    stages = [
-        ("players", register),
-        ("salaries", salaries),
-        ("season_stats", stats),
-        ("salaries_with_names", named),
-        ("joined", joined),
-        ("efficiency_rows", final),
-    ]
-    parts = [df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("row_count")) for name, df in stages]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Row counts at each stage of the efficiency job: inputs, after each join, final rows.
+
+    The last two stages are counted in one pass over the joined rows.
+    """
+    named = join_salary_names(project_salaries(salaries), project_players(register))
+    scored = efficiency_scores(join_season_stats(named, project_season_stats(stats)))
+    rows = F.count(F.lit(1))
+    stages = [("players", register), ("salaries", salaries), ("season_stats", stats), ("salaries_with_names", named)]
+    parts = [df.agg(F.lit(name).alias("stage"), rows.alias("row_count")) for name, df in stages]
+    ends = scored.agg(rows.alias("joined"), F.count_if(_is_valid()).alias("efficiency_rows"))
+    parts.append(ends.unpivot([], ["joined", "efficiency_rows"], "stage", "row_count"))
+    return reduce(DataFrame.unionByName, parts)

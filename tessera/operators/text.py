@@ -11,12 +11,10 @@ counting shuffle for it.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import WORD_PATTERN, kept_tokens, tokens
-from tessera.workspace import ensure_checkpoint_dir
 from tessera.operators.topn import rank_within, top_n
 
 
@@ -93,58 +91,22 @@ def approx_vocabulary_size(
     )
 
 
-def _frequent_items(capacity: int):
-    """Misra-Gries summary of each partition's words, holding at most ``capacity`` counters.
-
-    Each batch's counts are added in; when more than ``capacity`` words are held,
-    the (capacity+1)-th largest count is subtracted from all and non-positive
-    counters are dropped. A word's count is then under-estimated by at most
-    ``tokens / (capacity + 1)``. The partition's token total is emitted as a row
-    with a NULL word.
-    """
-
-    def summarize(batches):
-        held = pd.Series(dtype="int64")
-        tokens = 0
-        for batch in batches:
-            words = batch["word"]
-            tokens += len(words)
-            held = held.add(words.value_counts(), fill_value=0)
-            if len(held) > capacity:
-                cut = held.nlargest(capacity + 1).iloc[-1]
-                held = held - cut
-                held = held[held > 0]
-        out = pd.DataFrame({"word": held.index.astype(object), "count": held.to_numpy(dtype="int64")})
-        total = pd.DataFrame({"word": [None], "count": [tokens]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def approx_top_terms(
     lines: DataFrame,
     n: int = 10,
     min_word_length: int = 4,
     text_col: str = "text",
-    capacity: int = 2000,
+    capacity: int = 10_000,
 ) -> DataFrame:
     """The ``n`` most frequent words estimated in one pass with bounded memory per task.
 
-    Every task keeps at most ``capacity`` counters (a Misra-Gries summary); the
-    summaries are summed per word across tasks and checkpointed (this runs a
-    job when the function is called). Each reported count is at most
-    ``N / (capacity + 1)`` below the true count, N being all kept tokens, which
-    the same pass counts exactly. ``tf = count / N``.
+    Spark's frequent-items sketch tracks about ``capacity`` words. With N kept tokens in all,
+    which are counted exactly, a count is off by at most ``3.5 * N / capacity``. ``tf = count / N``.
     """
-    words = kept_words(lines, min_word_length, text_col)
-    summaries = words.mapInPandas(_frequent_items(capacity), "word string, count bigint")
-    # The merged summary (at most ``capacity`` rows per task) is checkpointed to the
-    # shared folder, so the corpus is summarised once for both the total and the counts.
-    ensure_checkpoint_dir(lines.sparkSession)
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).checkpoint()
-    total = merged.filter(F.col("word").isNull()).agg(F.sum("count")).scalar()
-    estimates = merged.filter(F.col("word").isNotNull()).withColumn("tf", F.col("count") / total)
-    return top_n(estimates, [F.desc("count"), F.asc("word")], n)
+    top = F.expr(f"approx_top_k(word, {max(int(n), 1)}, {int(capacity)})")
+    found = kept_words(lines, min_word_length, text_col).select("word").agg(top.alias("top"), F.count(F.lit(1)).alias("_tokens"))
+    rows = found.select("_tokens", F.inline("top").alias("word", "count"))
+    return top_n(rows.select("word", "count", (F.col("count") / F.col("_tokens")).alias("tf")), [F.desc("count"), F.asc("word")], n)
 
 
 def document_keywords(

@@ -9,9 +9,9 @@ Layout under the table's root folder:
                    matches existing rows) are kept here as ``quarantine``.
 * ``commits/``     one row per committed version: batch label, parent version,
                    commit time and row counts.
-* ``bases/``       optional compacted images of the whole table at one version
-                   (listed in ``base_log/``), so reads need not replay the full
-                   history.
+
+With a catalog name, ``<name>`` is a view of the current table for SQL users; the two
+folders are registered beside it as ``<name>_changes`` and ``<name>_commits``.
 
 A version becomes visible only once its commit row exists, and readers only
 read images whose attempt is committed; a load stopped half-way therefore
@@ -105,47 +105,71 @@ class VersionedTable:
         return T.StructType(fields)
 
     def ensure_table(self) -> None:
-        """Register the database and the change log as a table partitioned by ``partition_col``, if missing.
+        """Create the database and the named view of the current table, if missing.
 
-        ``name`` is ``database.table``; without a name nothing is registered and
-        the table is read by path only.
+        ``name`` is ``database.table``; without a name nothing is registered and the table is
+        read by path only. The view shows the table's own columns as of the latest committed
+        version, and keeps following it: it joins the stored images to the commit log.
         """
         if not self.name:
             return
-        qualified = self.name
-        if "." in qualified:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified.split('.')[0]}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.change_schema().fields)
+        if "." in self.name:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]}")
+        parts = (
+            ("changes", self.change_schema(), f"PARTITIONED BY (`{self.partition_col}`)", self._changes),
+            ("commits", self.commit_schema(), "", self._commits),
+        )
+        for part, schema, layout, path in parts:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name}_{part} ({cols}) USING parquet {layout} LOCATION '{path}'")
+        self.refresh_names()
+        keys, cols = (", ".join(f"`{c}`" for c in names) for names in (self.keys, self.columns))
+        unmatched = " OR ".join(f"`{k}` IS NULL" for k in self.keys)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet "
-            f"PARTITIONED BY (`{self.partition_col}`) LOCATION '{self._changes}'"
+            f"""CREATE VIEW IF NOT EXISTS {self.name} AS
+            SELECT {cols} FROM (
+              SELECT *, MAX(batch_id) OVER (PARTITION BY {keys}) AS latest
+              FROM {self.name}_changes LEFT SEMI JOIN {self.name}_commits USING (batch_id, attempt)
+              WHERE change_type <> 'quarantine')
+            WHERE batch_id = latest OR {unmatched}"""
         )
 
+    def refresh_names(self) -> None:
+        """Let the catalog see what has been written to the named table's folders."""
+        if self.name and self._log() is not None:
+            self.spark.catalog.recoverPartitions(f"{self.name}_changes")
+            for part in ("changes", "commits"):
+                self.spark.catalog.refreshTable(f"{self.name}_{part}")
+
     # Versions --------------------------------------------------------------
 
-    def _logged_rows(self) -> list:
-        """Every row of the commit log as written, including those of losing writers."""
+    def _log(self) -> DataFrame | None:
+        """The commit log as written, or None before the first commit."""
         try:
-            log = self.spark.read.schema(self.commit_schema()).parquet(self._commits)
-        except AnalysisException:
-            return []
-        return log.collect()
+            return self.spark.read.schema(self.commit_schema()).parquet(self._commits)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def _commit_rows(self) -> list:
-        """Committed versions as driver-side rows, in version order; one small row per version.
+    def _committed(self) -> DataFrame:
+        """One row per committed version.
 
-        A table has one writer at a time. Two loads that ran side by side both claim the
-        next version number; that is an error here, since neither may silently undo the other.
+        A table has one writer at a time. Two loads that ran side by side both claim the next
+        version number; reading that version is an error, since neither may silently undo the other.
         """
-        rows = sorted(self._logged_rows(), key=lambda r: r.batch_id)
-        twice = sorted({b.batch_id for a, b in zip(rows, rows[1:]) if a.batch_id == b.batch_id})
-        if twice:
-            raise RuntimeError(f"two loads wrote version {twice[0]} of {self.root}; a table takes one writer at a time")
-        return rows
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], self.commit_schema())
+        others = [c for c in log.columns if c != "batch_id"]
+        versions = log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_writers"), F.max(F.struct(*others)).alias("_row"))
+        twice = F.raise_error(F.concat(F.lit("two loads wrote version "), "batch_id", F.lit(f" of {self.root}; a table takes one writer at a time")))
+        checked = versions.withColumn("_row", F.when(F.col("_writers") == 1, F.col("_row")).otherwise(twice))
+        return checked.select("batch_id", "_row.*").select(*log.columns)
 
     def commits(self) -> DataFrame:
         """The commit log: one row per committed version, in version order."""
-        return self.spark.createDataFrame(self._commit_rows(), self.commit_schema())
+        return self._committed().orderBy("batch_id")
 
     def history(self) -> DataFrame:
         """Versions with their parent, batch label and commit time."""
@@ -165,98 +189,27 @@ class VersionedTable:
 
     def version_at(self, timestamp: dt.datetime) -> int:
         """The latest version committed at or before ``timestamp``; an error before the first."""
-        rows = [r for r in self._commit_rows() if r.committed_at <= timestamp]
-        if not rows:
+        version = self._committed().filter(F.col("committed_at") <= F.lit(timestamp)).agg(F.max("batch_id")).first()[0]
+        if version is None:
             raise ValueError(f"no version of the table was committed at or before {timestamp}")
-        return max(r.batch_id for r in rows)
+        return version
 
     # Reads -----------------------------------------------------------------
 
-    def _images(self, version: int | None, commits: list | None = None) -> DataFrame:
-        commits = self._commit_rows() if commits is None else commits
-        target = version if version is not None else max((r.batch_id for r in commits), default=0)
-        base = self._base_at(target)
-        after = base[0] if base is not None else 0
-        # Only versions after the newest base are read from the change log.
-        attempts = sorted({r.attempt for r in commits if after < r.batch_id <= target})
-        images = self.spark.createDataFrame([], self.change_schema())
-        if attempts:
-            log = self.spark.read.schema(self.change_schema()).parquet(self._changes)
-            images = log.filter(
-                F.col("attempt").isin(attempts)
-                & (F.col("change_type") != "quarantine")
-                & (F.col("batch_id") > F.lit(after))
-                & (F.col("batch_id") <= F.lit(target))
-            )
-        if base is None:
-            return images
-        base_version, base_attempt = base
-        rows = self.spark.read.schema(self.base_schema()).parquet(self._bases).filter(
-            (F.col("base_version") == F.lit(base_version)) & (F.col("attempt") == F.lit(base_attempt))
-        )
-        as_images = rows.select(
-            *self.columns,
-            F.col("base_version").alias("batch_id"),
-            F.lit("base").alias("change_type"),
-            "attempt",
-        )
-        return as_images.unionByName(images)
-
-    # Compaction ------------------------------------------------------------
-
-    @property
-    def _bases(self) -> str:
-        return f"{self.root.rstrip('/')}/bases"
-
-    @property
-    def _base_log(self) -> str:
-        return f"{self.root.rstrip('/')}/base_log"
-
-    def base_schema(self) -> T.StructType:
-        return T.StructType(
-            list(self.schema.fields)
-            + [T.StructField("base_version", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-
-    def _base_at(self, version: int) -> tuple[int, str] | None:
-        schema = T.StructType([T.StructField("base_version", T.LongType()), T.StructField("attempt", T.StringType())])
-        try:
-            log = self.spark.read.schema(schema).parquet(self._base_log)
-        except AnalysisException:
-            return None
-        row = log.filter(F.col("base_version") <= F.lit(version)).orderBy(F.desc("base_version")).first()
-        return None if row is None else (row.base_version, row.attempt)
-
-    def compact(self, version: int | None = None) -> int:
-        """Store the table at ``version`` (latest when None) as a base image; returns that version.
-
-        Reads of that version and later ones start from the base and apply only
-        the versions after it, so reads stop growing with the length of the
-        history. Older versions stay readable from the change log.
-        """
-        commits = self._commit_rows()
-        if not commits:
-            raise ValueError("the table has no committed version to compact")
-        target = version if version is not None else max(r.batch_id for r in commits)
-        attempt = uuid.uuid4().hex
-        state = self.read(target).withColumn("base_version", F.lit(target).cast("long"))
-        # Range-partitioned by (partition column, keys): each task writes a slice of
-        # folders, and a large partition value still splits across tasks.
-        spread = [k for k in self.keys if k != self.partition_col]
-        state = state.repartitionByRange(self.partition_col, *spread)
-        state.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-            self.partition_col
-        ).parquet(self._bases)
-        entry = self.spark.createDataFrame([(target, attempt)], "base_version long, attempt string")
-        entry.coalesce(1).write.mode("append").parquet(self._base_log)
-        return target
-
-    def read(self, version: int | None = None, where=None, commits: list | None = None) -> DataFrame:
-        """The table at ``version`` (latest when None); ``where`` filters before versions are resolved.
-
-        ``commits`` may pass commit-log rows the caller has already read.
-        """
-        images = self._images(version, commits)
+    def _images(self, version: int | None = None) -> DataFrame:
+        """Every stored image of the versions up to ``version``, quarantined rows included."""
+        committed = self._committed()
+        if self._log() is None:
+            return self.spark.createDataFrame([], self.change_schema())
+        images = self.spark.read.schema(self.change_schema()).parquet(self._changes)
+        if version is not None:
+            committed = committed.filter(F.col("batch_id") <= F.lit(version))
+            images = images.filter(F.col("batch_id") <= F.lit(version))
+        return images.join(committed.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
+
+    def read(self, version: int | None = None, where=None) -> DataFrame:
+        """The table at ``version`` (latest when None); ``where`` filters before versions are resolved."""
+        images = self._images(version).filter(F.col("change_type") != "quarantine")
         if where is not None:
             images = images.filter(where)
         present = keys_present(self.keys)
@@ -286,30 +239,22 @@ class VersionedTable:
 
     def quarantined(self) -> DataFrame:
         """Batch rows set aside as conflicting duplicates, with the version that set them aside."""
-        attempts = [r.attempt for r in self._commit_rows()]
-        if not attempts:
-            return self.spark.createDataFrame([], self.change_schema()).select(*self.columns, "batch_id")
-        log = self.spark.read.schema(self.change_schema()).parquet(self._changes)
-        held = log.filter(F.col("attempt").isin(sorted(set(attempts))) & (F.col("change_type") == "quarantine"))
-        return held.select(*self.columns, "batch_id")
+        return self._images().filter(F.col("change_type") == "quarantine").select(*self.columns, "batch_id")
 
     # Writes ----------------------------------------------------------------
 
-    def _pending(self, rows: DataFrame, max_batches: int | None, commits: list | None = None) -> list[tuple[tuple, int]]:
+    def _pending(self, rows: DataFrame, max_batches: int | None) -> list[tuple[tuple, int]]:
         """(label, source row count) of each uncommitted batch in ``rows``, in label order.
 
-        One row per batch reaches the driver; a batch is the unit of a commit,
-        so their number stays small.
+        One row per new batch reaches the driver; a batch is the unit of a commit, so their
+        number stays small.
         """
-        commits = self._commit_rows() if commits is None else commits
-        done = {tuple(r[c] for c in self.label_cols) for r in commits}
-        per_label = rows.groupBy(*self.label_cols).agg(F.count(F.lit(1)).alias("_n"))
-        labels = [
-            (tuple(r[c] for c in self.label_cols), r["_n"])
-            for r in per_label.orderBy(*self.label_cols).collect()
-        ]
-        pending = [(lab, n) for lab, n in labels if lab not in done]
-        return pending if max_batches is None else pending[: max(max_batches, 0)]
+        labels = list(self.label_cols)
+        per_label = rows.groupBy(*labels).agg(F.count(F.lit(1)).alias("_n"))
+        new = per_label.join(self._committed().select(*labels), labels, "left_anti").orderBy(*labels)
+        if max_batches is not None:
+            new = new.limit(max(max_batches, 0))
+        return [(tuple(r[c] for c in labels), r["_n"]) for r in new.collect()]
 
     def pending_batches(self, rows: DataFrame, max_batches: int | None = None) -> list[tuple]:
         """Labels of the batches in ``rows`` not committed yet, in label order."""
@@ -326,11 +271,11 @@ class VersionedTable:
         All pending batches are resolved in one pass and written in one job;
         their versions then become visible together with one commit-log append.
         """
-        commits = self._commit_rows()
-        last_id = max((r.batch_id for r in commits), default=0)
-        last_time = max((r.committed_at for r in commits), default=None)
-        total = max((r.total_rows for r in commits), default=0) if commits else 0
-        pending = self._pending(rows, max_batches, commits)
+        state = self._committed().agg(
+            F.max("batch_id").alias("id"), F.max("committed_at").alias("time"), F.max_by("total_rows", "batch_id").alias("total")
+        ).first()
+        last_id, last_time, total = state.id or 0, state.time, state.total or 0
+        pending = self._pending(rows, max_batches)
         if not pending:
             return self.spark.createDataFrame([], self.commit_schema())
 
@@ -348,11 +293,9 @@ class VersionedTable:
         if self.partition_col in self.keys and self.partition_col in self.label_cols:
             at = list(self.label_cols).index(self.partition_col)
             where = F.col(self.partition_col).isin(sorted({lab[at] for lab, _ in pending if lab[at] is not None}))
-        base = self.read(where=where, commits=commits) if commits else None
+        base = self.read(where=where) if last_id else None
 
         attempt = uuid.uuid4().hex
-        # Written straight from the fold, in one pass; compact() later rewrites the
-        # table into range-partitioned files.
         changes = self._fold(base, batch_rows).withColumn("attempt", F.lit(attempt))
         changes.write.mode("append").partitionBy(self.partition_col).parquet(self._changes)
 
@@ -384,11 +327,7 @@ class VersionedTable:
                  n_source, ins, upd, held, total)
             )
         log = self._commit(entries)
-        if self.name:
-            try:
-                self.spark.catalog.recoverPartitions(self.name)
-            except AnalysisException:
-                pass
+        self.refresh_names()
         return log
 
     def _commit(self, entries: list[tuple]) -> DataFrame:

@@ -29,11 +29,13 @@ def run_efficiency_table(
     register: DataFrame, salaries: DataFrame, stats: DataFrame, output_path: str
 ) -> DataFrame:
     """Write the efficiency table at ``output_path``, one folder per season; return it read back."""
-    rows = eff.efficiency_rows(register, salaries, stats)
-    write_partitioned(rows, output_path, "season_year")
-    # With the schema given, a table without rows can be read back too.
-    order = [c for c in rows.columns if c != "season_year"] + ["season_year"]
-    return register.sparkSession.read.schema(rows.select(order).schema).parquet(output_path)
+    write_partitioned(eff.efficiency_rows(register, salaries, stats), output_path, "season_year")
+    return read_efficiency_table(register.sparkSession, output_path)
+
+
+def read_efficiency_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read the stored efficiency table; with its schema given, one without rows can be read too."""
+    return spark.read.schema(eff.TABLE_SCHEMA).parquet(table_path)
 
 
 def run_efficiency_ranking(
@@ -43,7 +45,7 @@ def run_efficiency_ranking(
 
     The ranking is written as Parquet to ``output_path`` when one is given.
     """
-    table = read_parquet(spark, table_path)
+    table = read_efficiency_table(spark, table_path)
     ranking = eff.season_leaderboard(eff.top_per_season(table, top_n))
     if output_path:
         write_parquet(ranking, output_path)
@@ -119,7 +121,7 @@ def efficiency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def efficiency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored season-partitioned table, in its column order."""
     path = _stored_table(spark, tables_dir, "efficiency_table")
-    return read_parquet(spark, path).select(*eff.TABLE_COLUMNS)
+    return read_efficiency_table(spark, path).select(*eff.TABLE_COLUMNS)
 
 
 def join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def efficiency_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-value rows per season."""
     path = _stored_table(spark, tables_dir, "top_per_season")
-    return eff.top_per_season(read_parquet(spark, path), 3)
+    return eff.top_per_season(read_efficiency_table(spark, path), 3)
 
 
 def ranking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,13 +150,13 @@ def ranking_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasons present in the table, ascending."""
     path = _stored_table(spark, tables_dir, "distinct_seasons")
-    return eff.distinct_seasons(read_parquet(spark, path))
+    return eff.distinct_seasons(read_efficiency_table(spark, path))
 
 
 def season_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of season 2000, read from its folder only."""
     path = _stored_table(spark, tables_dir, "season_slice")
-    return eff.season_slice(read_parquet(spark, path), 2000)
+    return eff.season_slice(read_efficiency_table(spark, path), 2000)
 
 
 def efficiency_task_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tessera import workspace
 from tessera.operators import baskets, profile, retail, returns
 from tessera.plans.labelled import as_labelled_rows
 from tessera.sources import csv as csv_source
+from tessera.sources.outputs import current_output, replace_output
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 RAW_TABLE = "invoice_lines"
@@ -37,6 +38,19 @@ def run_sales_ingest(raw: DataFrame, output_path: str) -> DataFrame:
     return read_parquet(raw.sparkSession, output_path)
 
 
+def reload_sales(raw: DataFrame, output_path: str) -> DataFrame:
+    """Clean raw lines into a table that takes the place of any earlier one at ``output_path``.
+
+    Nothing is deleted; ``current_sales`` reads the latest run's table.
+    """
+    return replace_output(raw.sparkSession, output_path, lambda folder: run_sales_ingest(raw, folder))
+
+
+def current_sales(spark: SparkSession, output_path: str) -> DataFrame:
+    """The clean table that the latest ``reload_sales`` left at ``output_path``."""
+    return read_parquet(spark, current_output(spark, output_path))
+
+
 def sales_profile_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The full exploratory profile of the clean table, as named DataFrames."""
     return {

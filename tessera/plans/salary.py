@@ -242,3 +242,8 @@ def salary_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     while table.pending_batches(accepted, 1):
         run_incremental_load(accepted, root, max_batches=17)
     return table.read()
+
+
+def salary_table_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current salary table, read by nothing but its catalog name."""
+    return spark.table(_loaded(spark, tables_dir, "salary_by_name").name)

@@ -60,8 +60,12 @@ def read_csv(
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw sales export: Latin-1 CSV files with a header and eight fixed columns."""
-    return read_csv(spark, path, schema=SALES_SCHEMA, encoding=SALES_ENCODING)
+    """Read the raw sales export: Latin-1 CSV files with a header and eight fixed columns.
+
+    Descriptions may hold line breaks, so each file is read by one task; export large tables
+    as many files.
+    """
+    return read_csv(spark, path, schema=SALES_SCHEMA, encoding=SALES_ENCODING, multi_line=True)
 
 
 def write_csv(

@@ -6,14 +6,10 @@ with the micro-batch id, under ``<output>/updates``; a micro-batch replayed
 after a failure writes the same totals again. ``current_totals`` keeps, per
 key, the totals of its latest micro-batch, so replays never count twice. Late
 rows simply update their key's totals; nothing is dropped for lateness.
-
-``compact_totals`` stores the current totals as a snapshot; later reads start
-from the newest snapshot and only scan the updates published after it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,17 +28,6 @@ def _updates(path: str) -> str:
     return f"{path.rstrip('/')}/updates"
 
 
-def _snapshots(path: str) -> str:
-    return f"{path.rstrip('/')}/snapshots"
-
-
-def _snapshot_log(path: str) -> str:
-    return f"{path.rstrip('/')}/snapshot_log"
-
-
-SNAPSHOT_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-
-
 def publish(totals: DataFrame, output_path: str, checkpoint: str):
     """Run the update-mode aggregation ``totals`` over all available input, appending its updates."""
 
@@ -55,61 +40,18 @@ def publish(totals: DataFrame, output_path: str, checkpoint: str):
     return run_available(writer, checkpoint)
 
 
-def _latest_snapshot(spark: SparkSession, output_path: str):
-    try:
-        log = spark.read.schema(SNAPSHOT_LOG).parquet(_snapshot_log(output_path))
-    except AnalysisException:
-        return None
-    return log.orderBy(F.desc("batch_id")).first()
-
-
 def _latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _published(spark: SparkSession, output_path: str, schema: T.StructType) -> DataFrame:
-    snap = _latest_snapshot(spark, output_path)
-    try:
-        updates = spark.read.schema(schema).parquet(_updates(output_path))
-    except AnalysisException:
-        updates = spark.createDataFrame([], schema)
-    if snap is None:
-        return updates
-    base = (
-        spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType())]))
-        .parquet(_snapshots(output_path))
-        .filter(F.col("attempt") == snap.attempt)
-        .drop("attempt")
-    )
-    return base.unionByName(updates.filter(F.col("batch_id") > F.lit(snap.batch_id)))
-
-
 def current_totals(
     spark: SparkSession, output_path: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """Latest published totals per key."""
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    return _latest_per_key(_published(spark, output_path, schema), keys, values)
-
-
-def compact_totals(spark: SparkSession, output_path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
-    """Store the current totals as a snapshot; returns the last micro-batch it covers.
-
-    Run it between stream runs (or from a scheduler); it only appends, so a
-    failed compaction leaves the previous snapshot in force.
-    """
+    """Latest published totals per key; no rows if nothing has been published yet."""
     values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    published = _published(spark, output_path, schema)
-    last = published.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    attempt = uuid.uuid4().hex
-    current = _latest_per_key(published, keys, values)
-    current.withColumn("batch_id", F.lit(last).cast("long")).withColumn("attempt", F.lit(attempt)).write.mode(
-        "append"
-    ).parquet(_snapshots(output_path))
-    spark.createDataFrame([(last, attempt)], SNAPSHOT_LOG).coalesce(1).write.mode("append").parquet(
-        _snapshot_log(output_path)
-    )
-    return last
+    try:
+        updates = spark.read.schema(schema).parquet(_updates(output_path))
+    except AnalysisException:
+        updates = spark.createDataFrame([], schema)
+    return _latest_per_key(updates, keys, values)

@@ -7,9 +7,9 @@ from tessera.plans import efficiency as plans
 from tests.compare import spark_rows
 
 def test_efficiency_and_cost(spark):
-    df = spark.createDataFrame([(20.5, 10.2, 5.3, 1e6), (0.0, 0.0, 0.0, 5.0), (10.0, None, 0.0, 1.0), (-5.0, 1.0, 1.0, 6.0)], "PTS double, TRB double, AST double, Salary double")
+    df = spark.createDataFrame([(31.0, 7.5, 2.25, 8e5), (0.0, 0.0, 0.0, 5.0), (10.0, None, 0.0, 1.0), (-5.0, 1.0, 1.0, 6.0)], "PTS double, TRB double, AST double, Salary double")
     rows = spark_rows(eff.efficiency_scores(df))
-    assert math.isclose(rows[0][4], 36.0) and math.isclose(rows[0][5], 1e6 / 36.0)
+    assert math.isclose(rows[0][4], 40.75) and math.isclose(rows[0][5], 8e5 / 40.75)
     assert rows[1][4] == 0.0 and rows[1][5] is None
     assert rows[2][4] is None and rows[2][5] is None
     assert rows[3][4] == -3.0 and rows[3][5] == -2.0
@@ -36,6 +36,19 @@ def test_saved_ranking_stays_in_order_and_an_empty_table_reads_back(spark, scrat
     assert table.count() == 0 and table.columns[-1] == "season_year"
 
 
+def test_reports_without_any_match_are_empty(spark, scratch):
+    tables = {
+        "player_register": [("p1", "Ann Lee")], "player_salaries": [("p1", 5, 2001, "North")], "season_stats": [(1, 2001.0, "Bo Kim", 1.0, 1.0, 1.0)]
+    }
+    schemas = ("_id string, name string", "player_id string, salary long, season_end int, team string", "idx long, Year double, Player string, PTS double, TRB double, AST double")
+    for (name, rows), schema in zip(tables.items(), schemas):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    for report in (plans.efficiency_table, plans.efficiency_ranking, plans.top_per_season, plans.distinct_seasons, plans.season_slice):
+        assert report(spark, scratch).count() == 0
+    assert spark_rows(plans.ranking_summary(spark, scratch)) == [(0, 0, 0)]
+    assert [r.table for r in plans.efficiency_task_all(spark, scratch).collect()] == ["summary"]
+
+
 def test_name_join_multiplies_rows(spark):
     named = spark.createDataFrame([("p1", 10.0, 2000, "A", "Sam"), ("p1", 11.0, 2000, "B", "Sam")],
                                   "player_id string, Salary double, season_year int, Team string, player_name string")

@@ -174,18 +174,19 @@ def test_workbook_checks_match_reference_sql(spark, sf, query, sql):
     assert_same_rows(spark_rows(query(spark, d)), duckdb_rows(d, getattr(salary_sql, sql), ["salary_workbook"]))
 
 
-def test_compaction_keeps_every_version(spark, scratch):
-    sf = "sf0.01"
-    accepted = salary.conform(spark.read.parquet(f"{tables_dir(sf)}/salary_workbook.parquet"))
-    root = f"{scratch}/compact"
-    table = salary_plans.run_incremental_load(accepted, root, max_batches=30)
-    assert table.compact() == 30
-    salary_plans.run_incremental_load(accepted, root)
-    states, _ = load(_accepted_rows(sf))
-    for version in (12, 30, 31, len(states)):
-        assert_same_rows(spark_rows(table.read(version)), states[version - 1])
-    season = table.read(where=F.col("season_end") == 2016)
+def test_the_name_follows_the_latest_version(spark, scratch):
+    accepted = salary.conform(spark.read.parquet(f"{tables_dir('sf0.01')}/salary_workbook.parquet"))
+    states, _ = load(_accepted_rows("sf0.01"))
+    name = "salary_name_test.salaries"
+    salary_plans.salary_table(spark, f"{scratch}/named", name).ensure_table()
+    assert spark.table(name).columns == salary.SALARY_SCHEMA.fieldNames() and spark.table(name).count() == 0
+    for done in (12, len(states) - 1, len(states)):
+        left = done - salary_plans.salary_table(spark, f"{scratch}/named").history().count()
+        salary_plans.run_incremental_load(accepted, f"{scratch}/named", max_batches=left, name=name)
+        assert_same_rows(spark_rows(spark.table(name)), states[done - 1])
+    season = spark.sql(f"SELECT * FROM {name} WHERE season_end = 2016")
     assert_same_rows(spark_rows(season), [r for r in states[-1] if r[3] == 2016])
+    assert "season_end" in season._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_version_diff_is_a_multiset_difference(loaded):
@@ -242,11 +243,11 @@ def test_two_writers_are_an_error(spark, scratch, monkeypatch):
     table = salary_plans.salary_table(spark, f"{scratch}/race")
     late = salary_plans.salary_table(spark, f"{scratch}/race")
     # The late load read the commit log before the other one committed.
-    monkeypatch.setattr(late, "_logged_rows", list)
+    monkeypatch.setattr(late, "_log", lambda: None)
     table.apply_batches(accepted, max_batches=2)
-    with pytest.raises(RuntimeError, match="one writer"):
+    with pytest.raises(Exception, match="one writer"):
         late.apply_batches(accepted, max_batches=2)
-        table.read()
+        table.read().collect()
 
 
 def test_salary_history_runs_again_on_its_own_table(spark, scratch):
