@@ -3,9 +3,10 @@
 A text is the sequence of its five-word shingles, each labelled with its occurrence
 number. A sketch samples the three smallest shingles under one hash function and keeps
 them in text order, so texts share it when they are close in edit distance, not only in
-vocabulary. Texts that share a sketch are candidates. They are linked when an alignment
-of their shingle sequences, kept to a band around the diagonal, matches at least 0.8 of
-all their shingles.
+vocabulary. Texts that share a sketch are candidates; where a common passage brings many of
+them together, those that don't share a rare shingle as well are ruled out. Candidates are
+linked when an alignment of their shingle sequences, kept to a band around the diagonal,
+matches at least 0.8 of all their shingles.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import workspace
@@ -29,8 +29,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 SAMPLED = 3
-# Texts of one sketch in a block; a task holds two blocks.
-BLOCK = 512
+# Texts compared with the same text in one task.
+COMPARED = 1_000
 
 # White space, punctuation and symbols in ASCII separate words; all other bytes belong to them.
 _IN_WORD = np.zeros(256, dtype=bool)
@@ -180,58 +180,46 @@ def _linked(pairs: DataFrame, sketched: DataFrame, path: str) -> DataFrame:
     pairs = read_parquet(pairs.sparkSession, path)
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     runs = sketched.select("id", "runs").join(ends, "id", "left_semi")
-    found = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    # A text that very many are compared with is copied to several tasks.
+    tasks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("tasks"))
+    copies = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
+    one = runs.toDF("a", "runs_a").join(tasks, "a").select("a", "runs_a", copies)
+    dealt = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"))
+    found = dealt.join(one, ["a", "task"]).join(runs.toDF("b", "runs_b"), "b")
     return found.filter(F.arrow_udf(similarities, "double")("runs_a", "runs_b") >= SIMILARITY).select("a", "b").checkpoint()
 
 
-def common_shingles(a: list[np.ndarray], b: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
-    """How many shingles each text of ``a`` has in common with each of ``b``."""
-    flat, place = np.unique(np.concatenate(a + b), return_inverse=True)
-    owner = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in a + b])
-    sides = [np.bincount(place[side], minlength=len(flat)) > 0 for side in (owner < len(a), owner >= len(a))]
-    column = np.where(sides[0] & sides[1], np.cumsum(sides[0] & sides[1]) - 1, -1)[place]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    out = np.zeros((len(a), len(b)), dtype=np.float32)
-    for low in range(0, int(column[-1]) + 1, chunk):
-        part = slice(*np.searchsorted(column, [low, low + chunk]))
-        has = np.zeros((len(a) + len(b), chunk), dtype=np.float32)
-        has[owner[part], column[part] - low] = 1
-        out += has[: len(a)] @ has[len(a) :].T
-    return out
-
-
-def _across(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
-    """Links that join the classes of two blocks of texts. Only texts with enough shingles in common are aligned."""
-    one, two = (pair[pair["block"] == block] for block in key[-2:])
-    runs = [[np.asarray(x) for x in side["runs"]] for side in (one, two)]
-    ids, classes = [side["id"].to_numpy() for side in (one, two)], [side["class"].to_numpy() for side in (one, two)]
-    links: list[tuple[int, int]] = []
-    if len(one) and len(two):
-        sizes = [np.array([len(x) for x in side]) for side in runs]
-        least = SIMILARITY / (1 + SIMILARITY) * (sizes[0][:, None] + sizes[1][None, :]) - 1e-3
-        near = (common_shingles(*runs) >= least) & (classes[0][:, None] != classes[1][None, :])
-        root = {c: c for side in classes for c in side.tolist()}
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes that can be similar, from rows (id, size, class, runs).
 
-        def top(c: int) -> int:
-            while root[c] != c:
-                root[c] = c = root[root[c]]
-            return c
-
-        for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
-            a, b = top(int(classes[0][i])), top(int(classes[1][j]))
-            if a != b and alignment(runs[0][i], runs[1][j]) >= SIMILARITY:
-                root[a] = b
-                links.append((ids[0][i], ids[1][j]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    Put the shingles of all texts in one order, the rarest first. Two texts with so many in
+    common that they reach ``SIMILARITY`` meet in it early: the first common shingle leaves both
+    with at least as many as they must share. So a text needs to be looked up by its first
+    shingles only, and a passage that many texts hold comes after what is their own. No similar
+    pair is lost. Shingles that only one text holds are counted, but not stored.
+    """
+    must_share = SIMILARITY / (1 + SIMILARITY)
+    held = texts.select("id", "size", "class", F.explode("runs").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    text = Window.partitionBy("id")
+    own = F.col("size") - F.count(F.lit(1)).over(text)
+    left = F.col("size") - own - F.row_number().over(text.orderBy("texts", "shingle")) + 1
+    early = held.join(shared, "shingle").select("shingle", "id", "size", "class", left.alias("left"))
+    early = early.filter(F.col("left") >= SIMILARITY * F.col("size") - 1e-3).checkpoint()
+    # The smaller text of a pair has even more left.
+    small = early.filter(F.col("left") >= 2 * must_share * F.col("size") - 1e-3)
+    small = small.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "class", "left")))
+    enough = F.least("left_a", "left") >= must_share * (F.col("size_a") + F.col("size")) - 1e-3
+    pairs = small.join(early, "shingle").filter(F.expr("(size_a, id_a) < (size, id)") & (F.col("class_a") != F.col("class")) & enough)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"))
 
 
 def linked_texts(sketched: DataFrame) -> DataFrame:
     """Links (a, b) between texts of a stored sketch table that join all similar texts sharing a sketch.
 
     First the texts of every sketch are compared with the first one there, which joins the
-    many copies of a text. Where a sketch still has texts of several classes, all its pairs
-    of different classes are looked at, in pairs of blocks that may run anywhere.
+    many copies of a text. Where a sketch still has texts of several classes, those that share
+    a rare shingle are compared too.
     """
     spark = sketched.sparkSession
     workspace.ensure_checkpoint_dir(spark)
@@ -244,15 +232,10 @@ def linked_texts(sketched: DataFrame) -> DataFrame:
     links = _linked(met.select(F.col("first.id").alias("a"), F.col("id").alias("b")), sketched, f"{base}/first")
     classes = components(links, "a", "b").toDF("id", "class")
     classed = keyed.select("key", "id", "size").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    mixed = classed.groupBy("key").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")
-    )
-    texts = classed.join(mixed.filter("low < high").select("key", "blocks"), "key")
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    texts = texts.select("key", "id", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    met = texts.join(sketched.select("id", "runs"), "id").groupBy("key", "low", "high")
-    return links.union(met.applyInPandas(_across, "a bigint, b bigint").checkpoint())
+    mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    texts = classed.join(mixed, "key", "left_semi").select("id", "size", "class").distinct()
+    pairs = rare_pairs(texts.join(sketched.select("id", "runs"), "id"))
+    return links.union(_linked(pairs, sketched, f"{base}/rare"))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
