@@ -31,6 +31,10 @@ from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
+# How much of the fitted pattern counts is used.
+SHARES = (1.0, 0.75, 0.5, 0.25)
+# Python splits words at these control characters, the tokenizer doesn't.
+SEPARATORS = regex.compile("[\x1c-\x1f]")
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -76,7 +80,7 @@ class WordEncoder:
         return b"".join([self.words[w] for w in self.pattern.findall(lower)])
 
     def encode(self, text: str) -> bytes:
-        if self.by_word and not any(s in text for s in self.special):
+        if self.by_word and not SEPARATORS.search(text) and not any(s in text for s in self.special):
             chunks = self.chunks
             return b"".join([chunks[c] for c in text.split()])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -149,7 +153,7 @@ def length_patterns(lengths: np.ndarray, capacity: int, tries: int = 6) -> list[
                 pattern.append(more)
                 rest -= more
             found.add(tuple(sorted(pattern, reverse=True)))
-    return sorted(p for p in found if sum(p) >= capacity - capacity // 256)
+    return sorted(p for p in found if sum(p) >= capacity - capacity // 1024)
 
 
 def repeat_counts(patterns: list[tuple[int, ...]], histogram: np.ndarray, steps: int = 400) -> np.ndarray:
@@ -174,18 +178,19 @@ def packing_plan(histogram: np.ndarray, capacity: int) -> list[tuple[dict[int, i
     """Sequences to make from ``histogram[length]`` pieces: ({length: copies}, repeats) entries.
 
     Every piece is used exactly once. The number of entries depends on the distinct
-    lengths, not on the number of pieces. Where few pieces make rounding costly, the
-    patterns are left out if best fit alone needs fewer sequences.
+    lengths, not on the number of pieces. The fitted counts are rounded down; as rounding can
+    leave pieces that go badly together, several shares of them are tried.
     """
     patterns = length_patterns(np.flatnonzero(histogram), capacity)
-    plans = (_filled(histogram, capacity, patterns), _filled(histogram, capacity, []))
+    counts = repeat_counts(patterns, histogram.astype(float)) if patterns else np.zeros(0)
+    plans = [_filled(histogram, capacity, patterns, np.floor(share * counts + 1e-6).astype(np.int64)) for share in SHARES]
     return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
 
 
 def _filled(
-    histogram: np.ndarray, capacity: int, patterns: list[tuple[int, ...]]
+    histogram: np.ndarray, capacity: int, patterns: list[tuple[int, ...]], counts: np.ndarray
 ) -> list[tuple[dict[int, int], int]]:
-    """A plan that uses ``patterns`` as often as fitted, then best fit for what is left."""
+    """A plan that uses ``patterns`` as often as ``counts`` say, then best fit for what is left."""
     left = histogram.astype(np.int64).copy()
     plan: list[tuple[dict[int, int], int]] = []
 
@@ -194,13 +199,11 @@ def _filled(
         for length, copies in pattern.items():
             left[length] -= copies * repeats
 
-    if patterns:
-        counts = np.floor(repeat_counts(patterns, left.astype(float)) + 1e-6).astype(np.int64)
-        for k in np.argsort(-counts, kind="stable"):
-            pattern = {n: patterns[k].count(n) for n in dict.fromkeys(patterns[k])}
-            repeats = min(counts[k], *(left[n] // c for n, c in pattern.items()))
-            if repeats > 0:
-                take(pattern, int(repeats))
+    for k in np.argsort(-counts, kind="stable"):
+        pattern = {n: patterns[k].count(n) for n in dict.fromkeys(patterns[k])}
+        repeats = min(counts[k], *(left[n] // c for n, c in pattern.items()))
+        if repeats > 0:
+            take(pattern, int(repeats))
     lengths = np.flatnonzero(left)
     while len(lengths):
         room, pattern = capacity, {}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,18 +23,14 @@ def rank_within(df: DataFrame, groups: list[str], bucket: str, order: list[str],
 
     ``bucket`` must ascend with the leading ``order`` column. Only the rows of one
     (group, bucket) are sorted together; the number of rows in a group's earlier
-    buckets comes from a small table of counts. NULL is a group of its own.
+    buckets comes from a small table of counts, joined where the rows already are. ``groups``
+    and ``bucket`` must not be NULL; a struct of a column never is.
     """
     keys = [*groups, bucket]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     whole = Window.partitionBy(*groups)
     before = whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-        F.sum("_n").over(whole).alias(total),
-    )
-    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)))
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias(total))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    ranked = df.withColumn("_place", place).join(offsets, same)
+    ranked = df.withColumn("_place", place).join(offsets, keys)
     return ranked.select(*df.columns, (F.col("_before") + F.col("_place")).alias(rank), total)

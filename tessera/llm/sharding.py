@@ -1,9 +1,10 @@
 """Split a collection into shards that all have the mixture of the whole.
 
 Rows are shuffled within their source by a seeded hash; a row's fractional rank is
-its place there divided by the source's size. Sorted by fractional rank the sources
-interleave in proportion, so any contiguous cut holds each source in the share it
-has overall.
+its place there, plus a random part of one that all rows of the source have, divided by
+the source's size. Sorted by fractional rank the sources interleave in proportion, so any
+contiguous cut holds each source in the share it has overall, and small sources fall
+anywhere instead of meeting in the middle.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ def interleave(df: DataFrame, id_col: str, source_col: str, shards: int, seed: i
     """
     kept = [c for c in df.columns if c not in ("shard", "slot")]
     rows = df.select(
-        F.struct(*kept).alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source")
+        F.struct(*kept).alias("_row"), F.col(id_col).alias("_id"), F.struct(source_col).alias("_source")
     ).withColumn("_order", seeded_order(seed, "_id"))
     rows = rows.withColumn("_bucket", hash_bucket(F.col("_order")))
     ranked = rank_within(rows, ["_source"], "_bucket", ["_order", "_id"], "_rank", "_size")
-    mixed = ranked.select("_row", "_id", "_order", ((F.col("_rank") + 0.5) / F.col("_size")).alias("_fraction"))
+    start = F.shiftrightunsigned(seeded_order(seed, "_source"), 31) / float(2**32)
+    mixed = ranked.select("_row", "_id", "_order", ((F.col("_rank") + start) / F.col("_size")).alias("_fraction"))
     mixed = mixed.withColumn("_slice", F.floor(F.col("_fraction") * (1 << BUCKET_BITS)))
     placed = rank_within(mixed, [], "_slice", ["_fraction", "_order", "_id"], "_position", "_rows")
     placed = placed.withColumn("shard", F.expr(f"(_position * {int(shards)}L) div _rows"))
