@@ -199,12 +199,12 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     pair is lost. Shingles that only one text holds are counted, but not stored.
     """
     must_share = SIMILARITY / (1 + SIMILARITY)
-    held = texts.select("id", "size", "class", F.explode("runs").alias("shingle"))
+    # Only ids and shingles travel; sizes and classes join the few shingles that matter.
+    held = texts.select("id", F.explode("runs").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
     text = Window.partitionBy("id")
-    own = F.col("size") - F.count(F.lit(1)).over(text)
-    left = F.col("size") - own - F.row_number().over(text.orderBy("texts", "shingle")) + 1
-    early = held.join(shared, "shingle").select("shingle", "id", "size", "class", left.alias("left"))
+    left = F.count(F.lit(1)).over(text) - F.row_number().over(text.orderBy("texts", "shingle")) + 1
+    early = held.join(shared, "shingle").select("shingle", "id", left.alias("left")).join(texts.select("id", "size", "class"), "id")
     early = early.filter(F.col("left") >= SIMILARITY * F.col("size") - 1e-3).checkpoint()
     # The smaller text of a pair has even more left.
     small = early.filter(F.col("left") >= 2 * must_share * F.col("size") - 1e-3)
