@@ -45,6 +45,8 @@ HINTS = (
     ("form", "button", "newsletter", "subscribe", "signup", "login", "search"),
     ("notice", "cookie", "cookies", "consent", "alert", "popup", "modal", "gdpr"),
 )
+# The first group hints at content, all others at something else.
+CONTENT = 0
 TAGS = ("p", "h1", "h2", "h3", "li", "ul", "div", "section", "td", "blockquote", "pre", "figure")
 FEATURES = 1 + len(HINTS) + len(TAGS) + 4
 
@@ -278,7 +280,7 @@ def labelled_articles(pages: list[str]) -> list[tuple[PageTree, np.ndarray]]:
         tree = PageTree(html)
         label = np.zeros(len(tree.nodes), dtype=bool)
         for i, node in enumerate(tree.nodes[1:], start=1):
-            label[i] = node.tag == "article" or (label[node.parent] and not node.hints)
+            label[i] = node.tag == "article" or (label[node.parent] and set(node.hints) <= {CONTENT})
         if sum(x.tag == "article" for x in tree.nodes) == 1:
             out.append((tree, label))
     return out
