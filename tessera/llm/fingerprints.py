@@ -17,7 +17,6 @@ from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 SAMPLES = 32
 AT_ONCE = 4
-ID_SLICES = 4096
 
 
 def _uniform(draw: Column, shift: int) -> Column:
@@ -85,11 +84,13 @@ def as_text(samples: str) -> Column:
 def neighbours(ids: DataFrame) -> DataFrame:
     """``ids`` (doc_id, n_chars) with the next id and the previous row's ``n_chars``, in a ring by ascending id.
 
-    Ids are ordered within slices of their range; the slices' ends are then joined up.
+    Ids are ordered within slices; the slices' ends are then joined up. Spark cuts the slices
+    by a sample of the ids, so they are of like size however the ids are spread. They are stored
+    once under the shared folder. Ids must be unique; rows without one are left out.
     """
-    span = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    width = span.select(F.expr(f"(high - low) div {ID_SLICES} + 1")).scalar()
-    cut = ids.withColumn("slice", F.floor((F.col("doc_id") - span.select("low").scalar()) / width))
+    path = f"{workspace.run_dir(ids.sparkSession, 'neighbours')}/ids"
+    write_parquet(ids.filter("doc_id is not null").repartitionByRange("doc_id").withColumn("slice", F.spark_partition_id()), path)
+    cut = read_parquet(ids.sparkSession, path)
     order = Window.partitionBy("slice").orderBy("doc_id")
     ring = Window.partitionBy(F.lit(0)).orderBy("slice")
     whole = Window.partitionBy(F.lit(0))

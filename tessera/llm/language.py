@@ -160,17 +160,22 @@ def training_texts(
 ) -> dict[str, list[bytes]]:
     """A bounded sample of whole texts per language, from columns (id, text, lang).
 
-    At most ``per_language`` texts of at most ``max_bytes`` bytes each, taken in a
-    seeded order; rows with a NULL text or language are left out.
+    At most ``per_language`` texts, taken in a seeded order; those of more than ``max_bytes``
+    bytes come last, and only an excerpt of one is learned. Rows with a NULL text or language
+    are left out.
     """
-    usable = labelled.filter(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes)
-    )
-    keyed = usable.select("id", "lang", seeded_order(seed, "id").alias("_order"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "id")) <= per_language
-    chosen = keyed.withColumn("_first", first).filter("_first").select("id", "lang")
+    usable = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    long = F.octet_length("text") > max_bytes
+    keyed = usable.select("id", "lang", long.alias("_long"), seeded_order(seed, "id").alias("_order"))
+    # Only rows with a low hash can be chosen: over twice as many as needed, whatever a language's size.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    low = F.col("_order") / float(2**63) * F.col("_rows") <= 2 * per_language + 100
+    order = Window.partitionBy("lang").orderBy("_long", "_order", "id")
+    chosen = keyed.join(sizes, "lang").filter(low).withColumn("_place", F.row_number().over(order))
+    chosen = chosen.filter(F.col("_place") <= per_language).select("id", "lang")
+    excerpt = F.when(long, F.left("text", F.lit(max_bytes // 4))).otherwise(F.col("text"))
     texts: dict[str, list[bytes]] = {}
-    for row in usable.select("id", "text").join(F.broadcast(chosen), "id").orderBy("id").collect():
+    for row in usable.select("id", excerpt.alias("text")).join(F.broadcast(chosen), "id").orderBy("id").collect():
         texts.setdefault(row["lang"], []).append(row["text"].encode())
     return texts
 
@@ -226,6 +231,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language could be told; those without a letter (``und``) go."""
+    """The documents whose language could be told; those without a letter (``und``) go.
+
+    A NULL ``lang`` becomes the predicted one; other values stay.
+    """
     found = identify(docs.sparkSession, language_model(docs), "text")
-    return docs.withColumn("_lang_found", found).filter("_lang_found.lang != 'und'").drop("_lang_found")
+    told = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found")).filter("found.lang != 'und'")
+    whole = {c: F.col("doc").getField(c) for c in docs.columns}
+    return told.select(*(x.alias(c) for c, x in (whole | {"lang": F.coalesce(whole["lang"], F.col("found.lang"))}).items()))

@@ -10,6 +10,7 @@ make up the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -71,7 +72,8 @@ class PageTree(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.pieces: list[str] = []
         self.unseen = self.links = 0
-        self.inline: list[str] = []
+        self.inline: Counter[str] = Counter()
+        self.tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._end_block()
@@ -87,6 +89,7 @@ class PageTree(HTMLParser):
 
     def _pop_to(self, depth: int) -> None:
         self._end_block()
+        self.tags.subtract(self.nodes[i].tag for i in self.open[depth:])
         del self.open[depth:]
         self.inline.clear()
         self.links = 0
@@ -101,15 +104,15 @@ class PageTree(HTMLParser):
             return
         if tag in INLINE:
             self.links += tag == "a"
-            self.inline.append(tag)
+            self.inline[tag] += 1
             return
-        names = [self.nodes[i].tag for i in self.open]
         ends = {"p"} if tag in CLOSES_P else SIBLINGS.get(tag, ())
-        for depth in range(len(names) - 1, 0, -1):
-            if names[depth] in ends:
+        for depth in range(len(self.open) - 1, 0, -1):
+            name = self.nodes[self.open[depth]].tag
+            if name in ends:
                 self._pop_to(depth)
                 break
-            if names[depth] not in ("p", "li", "td", "th", "dt", "dd"):
+            if name not in ("p", "li", "td", "th", "dt", "dd"):
                 break
         self._end_block()
         if tag in ("html", "head", "body", "hr"):
@@ -118,6 +121,7 @@ class PageTree(HTMLParser):
         hints = tuple(i for i, group in enumerate(HINTS) if any(w in group for w in words))
         self.nodes.append(Node(tag, self.open[-1], hints))
         self.open.append(len(self.nodes) - 1)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag not in UNSEEN and not self.unseen:
@@ -127,10 +131,10 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in UNSEEN:
             self.unseen = max(0, self.unseen - 1)
-        elif tag in self.inline:
-            self.inline.remove(tag)
+        elif self.inline[tag]:
+            self.inline[tag] -= 1
             self.links -= tag == "a"
-        elif tag not in INLINE and not self.unseen:
+        elif self.tags[tag] and not self.unseen:
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.nodes[self.open[depth]].tag == tag:
                     self._pop_to(depth)
@@ -289,11 +293,15 @@ def labelled_articles(pages: list[str]) -> list[tuple[PageTree, np.ndarray]]:
 def train(pages: DataFrame, sample: int = 60, max_chars: int = 20_000, seed: int = 7) -> ContentModel:
     """Learn from the labelled layouts and from at most ``sample`` pages that mark up their article.
 
-    Pages are taken in a seeded order of their html; longer ones than ``max_chars`` and
-    NULLs are passed over.
+    Pages are taken in a seeded order of their html, equal ones once; longer ones than
+    ``max_chars`` and NULLs are passed over.
     """
     usable = pages.select("html").filter(F.col("html").contains("<article") & (F.length("html") <= max_chars))
-    rows = [r["html"] for r in usable.orderBy(seeded_order(seed, "html"), "html").limit(sample).collect()]
+    # The pages are chosen by their hashes alone, so no others leave their tasks.
+    ordered = usable.withColumn("place", seeded_order(seed, "html"))
+    places = [r["place"] for r in ordered.select("place").distinct().orderBy("place").limit(sample).collect()]
+    chosen = ordered.filter(F.col("place").isin(places)).groupBy("place").agg(F.min("html").alias("html"))
+    rows = [r["html"] for r in chosen.orderBy("place").collect()]
     articles = labelled_articles(rows)
     passages = [text for tree, _ in articles for _, text in tree.blocks if len(text) > 40]
     return ContentModel(articles + labelled_layouts(passages or ["A few plain words, and then some more of them. " * 12]))

@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers of the strict fo
 found first and always kept. They seed a bootstrap: the words next to them become
 lexical patterns, a pattern is trusted as far as the strings it surrounds are trusted,
 and a string as far as its patterns are. Loosely formed strings (a phone number without
-its plus sign, an address without its last part) that trusted patterns surround are added.
+its plus sign, an address with its signs spelled out or in brackets, a card number with
+other separators) that trusted patterns surround are added.
 All of it is column expressions.
 """
 
@@ -30,12 +31,19 @@ STRICT = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| at | \(at\) )[A-Za-z0-9-]++(?:(?:\.| dot )[A-Za-z0-9-]++)*+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| at | ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| dot | ?[(\[](?:dot|\.)[)\]] ?)[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]{1,3}(?:(?: dot | ?[(\[](?:dot|\.)[)\]] ?)[0-9]{1,3}){3}(?![0-9])",
+    "card": r"(?<![0-9])[0-9]{4}(?:(?:[./_]| [-.] |  )[0-9]{4}){2}(?:[./_]| [-.] |  )[0-9]{2,7}(?![0-9])",
     "phone": r"(?<![0-9+(])\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-][0-9]{3,5}(?![0-9])",
 }
 # Cheap tests that a text can hold a match at all.
 HINTS = {"email": "@", "phone": r"\+[0-9]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}"}
-LOOSE_HINTS = {"email": r"@| at | \(at\) ", "phone": r"[0-9]\)?[ .-][0-9]{2,4}[ .-][0-9]{3}"}
+LOOSE_HINTS = {
+    "email": r"(?:@| at |[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:\.| dot | ?[(\[])[A-Za-z0-9.]",
+    "ip": r"[0-9](?: dot | ?[(\[](?:dot|\.)[)\]] ?)[0-9]",
+    "card": r"[0-9]{4}(?:[./_]| [-.] |  )[0-9]{4}",
+    "phone": r"[0-9]\)?[ .-][0-9]{2,4}[ .-][0-9]{3}",
+}
 
 ROUNDS = 3
 SUPPORT = 5
@@ -82,13 +90,14 @@ def occurrences(texts: DataFrame, patterns: dict[str, str], hints: dict[str, str
 def trusted_values(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(kind, value) of loose strings that the contexts of strict ones vouch for.
 
-    ``found`` has (kind, value, left, right, seed). A pattern is a word before or after a
-    string of one kind; its trust is the mean trust of the distinct strings it surrounds,
+    ``found`` has (kind, value, left, right, seed). A pattern is the word before a string of one
+    kind, the word after it, or both together; its trust is the mean trust of the distinct strings it surrounds,
     seeds counting 1, with one doubtful string added. Patterns with fewer than ``SUPPORT``
     seeds aren't used. A string's trust is the mean of its patterns'.
     """
-    sides = F.explode(F.array(F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right")))
-    edges = found.select("kind", "value", "seed", sides.alias("word")).filter(F.length("word") > 1)
+    before, after = (F.when(F.col(c) != "", F.concat(F.lit(sign), c)) for c, sign in (("left", "<"), ("right", ">")))
+    sides = F.explode(F.array(before, after, F.concat(before, after)))
+    edges = found.select("kind", "value", "seed", sides.alias("word")).filter("word is not null")
     edges = edges.groupBy("kind", "word", "value").agg(F.max("seed").alias("seed"))
     trust = edges.withColumn("trust", F.col("seed").cast("double"))
     for _ in range(rounds):
@@ -115,6 +124,7 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     strict = occurrences(texts, STRICT, HINTS)
     passed = reduce(lambda a, b: a | b, ((F.col("kind") == k) & _valid(k, F.col("value")) for k in KINDS))
     loose = occurrences(texts, LOOSE, LOOSE_HINTS).withColumn("seed", F.lit(False))
+    loose = loose.filter((F.col("kind") != "card") | _valid("card", F.col("value")))
     matches = strict.filter(passed).withColumn("seed", F.lit(True)).unionByName(loose)
     # A loose match that touches a strict one is a part of it, not another string in its
     # context: look at the nearest strict ones on either side.

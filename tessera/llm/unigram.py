@@ -8,6 +8,7 @@ fall back to one piece per UTF-8 byte, so decoding gives the text back exactly.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -78,6 +79,10 @@ class Unigram:
         self.hidden = {i for i in ids if source.is_control(i) or source.is_unknown(i)}
         plain = [i for i in ids if not (source.is_byte(i) or source.is_unused(i)) and i not in self.hidden]
         self.scores = [source.get_score(i) for i in ids]
+        if all(self.scores[i] <= 0 and self.scores[i].is_integer() for i in plain):
+            # A file of merges scores its pieces 0, -1, -2 and so on, by rank. Piece frequencies
+            # fall about as one over the rank, which gives the log scores.
+            self.scores = [-math.log(2 - s) for s in self.scores]
         self.lowest = min(self.scores[i] for i in plain) - UNKNOWN_PENALTY
         self.trie = DoubleArray({self.pieces[i].encode(): i for i in plain})
         # Where no piece has the marker after other characters, words can be cut alone.

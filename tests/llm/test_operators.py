@@ -27,6 +27,23 @@ def test_language_of_letterless_texts_is_undetermined(spark, docs):
     assert {r.doc_id: r.x.lang for r in found.collect()} == {1: "aa", 2: "aa", 3: "aa", 4: "bb", 5: "und", 6: "und", 7: "und", 8: "bb"}
 
 
+def test_unknown_languages_are_filled_in(spark):
+    # Made-up texts in two toy languages, one of them in long texts only.
+    text = {"aa": "ana mora tel " * 20, "bb": "grük straff holz " * 2_000}
+    rows = [(i, text[lang], None if i % 10 == 3 else lang, "x") for i, lang in enumerate(["aa", "bb"] * 40)] + [(100, "12", None, "x"), (None, None, "aa", "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, doc string")
+    found = language.known_language(docs)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: ("aa", "bb")[i % 2] for i in range(80)}
+
+
+def test_training_texts_are_the_first_by_hash(spark):
+    docs = spark.range(30_000).selectExpr("id", "concat('text ', id) as text", "if(id % 100 = 0, 'rare', 'common') as lang")
+    texts = language.training_texts(docs, per_language=20)
+    assert {k: len(v) for k, v in texts.items()} == {"rare": 20, "common": 20}
+    assert language.training_texts(docs.repartition(7), per_language=20) == texts
+
+
 def test_code_length_does_not_depend_on_blocks(monkeypatch):
     model = language.LanguageModel({"aa": [b"ana mora tel " * 30], "bb": [b"holz straff " * 30]})
     texts = [b"ana holz, mora", b"", b"x", b"straff 12 tel ana"]
@@ -111,6 +128,19 @@ def test_phone_numbers_without_plus_are_found_by_context(spark):
     assert clean == ["Please call [PHONE] today."] * 41 + ["Size (018) 555-9999 mm."]
 
 
+def test_other_forms_are_found_in_known_contexts_only(spark):
+    # Made-up addresses and card numbers, each known form in a context of its kind.
+    known = {"Write to %s for help.": "a{}@example.org", "Server %s is up.": "10.0.0.{}", "Paid with %s in full.": "4111 1111 1111 1111"}
+    texts = [k % v.format(i) for k, v in known.items() for i in range(60)]
+    texts += [f"Paid with {n} in full." for n in ("5500 0000 0000 0004", "3400 0000 0000 009", "3000 0000 0000 04", "6011 0000 0000 0004", "2223 0031 2200 3222")]
+    texts += ["Paid with 378282246310005 in full.", "Paid with 5105105105105100 in full.", "Paid with 6011111111111117 in full.", "Paid with 3530111333300000 in full."]
+    new = ["Write to joe at mail dot example dot org for help.", "Write to joe[at]mail.example.org for help.", "Server 10[.]0[.]7[.]9 is up.", "Paid with 4012.8888.8888.1881 in full."]
+    plain = ["Write to people at work for help.", "She is good at maths.", "Version 10[.]0[.]7[.]8 of it.", "Paid with 4012.8888.8888.1882 in full."]
+    rows = spark.createDataFrame(list(enumerate(texts + new + plain)), "doc_id bigint, text string")
+    clean = [r.text for r in private_data.redacted(rows).orderBy("doc_id").collect()][len(texts) :]
+    assert clean == ["Write to [EMAIL] for help."] * 2 + ["Server [IP] is up.", "Paid with [CARD] in full.", *plain]
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((60, 8))
