@@ -206,7 +206,8 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str) -> C
 
     if not model.languages:
         return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
-    return column(text)
+    # Otherwise Spark would price every text twice where a query filters by the result and returns it.
+    return column.asNondeterministic()(text)
 
 
 def _held_out(id_col: str) -> Column:
