@@ -1,15 +1,15 @@
-"""Text quality learned from preference pairs (Bradley-Terry ranking).
+"""Text quality learned from preference pairs (a pairwise ranking).
 
-Every pair of a good and a bad document is one comparison the good one wins. With a
-document's strength linear in its features, the chance of that win is the logistic
-function of the difference of strengths, so the weights come from logistic loss on
-feature differences. A quantile of the strengths then splits the collection.
+Every pair of a good and a bad document is one comparison the good one wins. A document's
+strength is linear in its features, and the weights are those with the least loss over all
+pairs of labelled documents, the loss of a pair being exponential in the difference of its
+strengths. A quantile of the strengths then splits the collection.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import bound_batches
-from tessera.llm.ranking import seeded_order
 from tessera.sources.tables import read_table
+from tessera.workspace import ensure_checkpoint_dir
 
 THRESHOLD = 0.7
 
@@ -58,40 +58,76 @@ class Ranking:
         return 1.0 / (1.0 + np.exp(-np.clip(strength, -40, 40)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = 20_000, seed: int = 3) -> Ranking:
-    """Fit weights to ``pairs`` random (good, bad) pairs, then cut at the quantile of the bad share.
+def pair_sums(features: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What all pairs of a good and a bad text say about ``weights``, as two matrices that add up over texts.
+
+    A pair's loss, exp(strength of the bad one - strength of the good one), is a product of one
+    factor for each of them, so sums over texts give the sums over all their pairs. There is a
+    matrix for the good and one for the bad: the products of (1, features), times the factor.
+    """
+    strength = np.clip(features @ weights, -40, 40)
+    factor = np.exp(np.where(good, -strength, strength))
+    wide = np.concatenate((np.ones((len(features), 1)), features), axis=1)
+    return np.stack([(wide[kind] * factor[kind, None]).T @ wide[kind] for kind in (good, ~good)])
+
+
+def fit_weights(sums: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int, pairs: int = 20_000) -> tuple[np.ndarray, float] | None:
+    """Weights with the least mean loss over all pairs, and the share of bad texts; None without texts of both kinds.
+
+    ``sums(center, weights)`` gives the ``pair_sums`` of the features less ``center``. Pairs that
+    share a text say less than separate ones: against the ridge all together count as ``pairs``.
+    """
+    weights = np.zeros(width)
+    plain = sums(weights, weights)
+    counts = plain[:, 0, 0]
+    if not counts.all():
+        return None
+    moments = plain.sum(axis=0) / counts.sum()
+    center = moments[0, 1:]
+    scale = np.sqrt(np.maximum(np.diag(moments)[1:] - center**2, 0)) + 1e-6
+    ridge = 20 / pairs
+    for _ in range(30):  # Newton steps
+        now = sums(center, weights / scale)
+        total = now[:, 0, 0]
+        loss = np.prod(total / counts)
+        means = now[:, 0, 1:] / total[:, None] / scale
+        spread = now[:, 1:, 1:] / total[:, None, None] / np.outer(scale, scale) - means[:, :, None] * means[:, None, :]
+        slope = means[1] - means[0]
+        curve = loss * (spread.sum(axis=0) + np.outer(slope, slope)) + ridge * np.eye(width)
+        step = np.linalg.solve(curve, loss * slope + ridge * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights / scale, counts[1] / counts.sum()
+
+
+def _around(share: float) -> list[float]:
+    """Two quantiles around the share of bad texts; the cut lies half-way between them."""
+    return [share * 0.98, min(1.0, share * 1.02)]
+
+
+def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = 20_000) -> Ranking:
+    """Fit weights to all (good, bad) pairs of examples in memory, then cut at the quantile of the bad share.
 
     Without examples of both kinds there is nothing to compare: all texts are then accepted alike.
     """
-    if good.all() or not good.any():
+    fitted = fit_weights(lambda center, weights: pair_sums(features - center, good, weights), features.shape[1], pairs)
+    if fitted is None:
         return Ranking(np.zeros(features.shape[1]), 0.0)
-    rng = np.random.default_rng(seed)
-    won, lost = (features[rng.choice(np.flatnonzero(kind), pairs)] for kind in (good, ~good))
-    scale = features.std(axis=0) + 1e-6
-    gaps = (won - lost) / scale
-    weights = np.zeros(features.shape[1])
-    for _ in range(30):  # Newton steps on the logistic loss with a small ridge
-        lose = 1.0 / (1.0 + np.exp(np.clip(gaps @ weights, -40, 40)))
-        slope = gaps.T @ lose / pairs - 1e-3 * weights
-        curve = (gaps * (lose * (1 - lose))[:, None]).T @ gaps / pairs + 1e-3 * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    strength = features @ (weights / scale)
-    share = 1.0 - good.mean()
-    below, above = np.quantile(strength, [share * 0.98, min(1.0, share * 1.02)])
-    return Ranking(weights / scale, float((below + above) / 2))
-
-
-def training_rows(texts: DataFrame, labels: DataFrame, limit: int = 6_000, seed: int = 11) -> list:
-    """Features and quality of at most ``limit`` labelled texts, taken in a seeded order of their ids.
-
-    The few labels are chosen first, so the texts (id, text) are read in place and not shuffled.
+    weights, share = fitted
+    return Ranking(weights, float(np.quantile(features @ weights, _around(share)).mean()))
+
+
+def labelled_features(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """(good, x) for every labelled text, x being its features; stored, as each step of the fit reads them.
+
+    Features are taken where the texts are read, so that no text is shuffled.
     """
     bound_batches(texts.sparkSession)
-    usable = labels.filter(F.col("quality").isNotNull()).select("id", "quality")
-    chosen = usable.orderBy(seeded_order(seed, "id"), "id").limit(limit)
+    ensure_checkpoint_dir(texts.sparkSession)
     shape = F.arrow_udf(_feature_column, "array<double>")
-    rows = texts.select("id", "text").join(F.broadcast(chosen), "id").select("id", "quality", shape("text").alias("x"))
-    return rows.orderBy("id").collect()
+    known = labels.filter(F.col("quality").isNotNull()).select("id", (F.col("quality") == 1).alias("good"))
+    return texts.select("id", shape("text").alias("x")).join(known, "id").select("good", "x").checkpoint()
 
 
 def _feature_column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -99,12 +135,42 @@ def _feature_column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([text_features(x.as_py()) for x in batch], type=pa.list_(pa.float64()))
 
 
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def train(texts: DataFrame, labels: DataFrame) -> Ranking:
-    """Learn from texts (id, text) and labels (id, quality), quality being 1 for good and 0 for bad."""
-    rows = training_rows(texts, labels)
-    if not rows:
-        return Ranking(np.zeros(len(text_features(""))), 0.0)
-    return fit_ranking(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
+    """Learn from all texts (id, text) with a label (id, quality), quality being 1 for good and 0 for bad.
+
+    Each task adds up its own texts; only the sums reach the driver.
+    """
+    examples, width = labelled_features(texts, labels), len(text_features(""))
+
+    def sums(center: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((2, width + 1, width + 1))
+            for batch in batches:
+                good = batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
+                total += pair_sums(_matrix(batch.column("x"), width) - center, good, weights)
+            yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["place", "value"])
+
+        added = np.zeros(2 * (width + 1) ** 2)
+        for row in examples.mapInArrow(add, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
+            added[row.place] = row.value
+        return added.reshape(2, width + 1, width + 1)
+
+    fitted = fit_weights(sums, width)
+    if fitted is None:
+        return Ranking(np.zeros(width), 0.0)
+    weights, share = fitted
+
+    @F.arrow_udf("double")
+    def strength(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(_matrix(batch, width) @ weights)
+
+    ends = examples.select(strength("x").alias("s")).agg(F.percentile_approx("s", _around(float(share)), 100_000).alias("ends")).first().ends
+    return Ranking(weights, sum(ends) / 2)
 
 
 def score_column(ranking: Ranking, text: Column | str) -> Column:
@@ -125,7 +191,7 @@ def _held_out(id_col: str) -> Column:
 def document_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     """The ranking learned from labelled documents that are not held out (crc32 of the id, modulo 4, is 2)."""
     known = labels.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "quality")
-    return train(docs.select(F.col("doc_id").alias("id"), "text"), known)
+    return train(docs.filter(~_held_out("doc_id")).select(F.col("doc_id").alias("id"), "text"), known)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,6 +61,25 @@ def test_pairwise_ranking_parts_good_from_bad():
     assert scores[:3].min() >= quality.THRESHOLD > scores[3:].max()
 
 
+def test_every_labelled_text_counts_in_the_ranking(spark):
+    # Made-up texts, more than 6,000, and a few that differ from their label.
+    texts = [f"The {i} men walked home{'.' * (i % 3)} and slept." if i % 4 else f"$$$ {i} ### {i % 7} ### {i}{'!' * (i % 5)}" for i in range(6_600)]
+    good = np.array([i % 4 > 0 or i % 100 == 0 for i in range(len(texts))])
+    rows = [(i, t, int(g)) for i, (t, g) in enumerate(zip(texts, good))]
+    table = spark.createDataFrame(rows, "id bigint, text string, quality int")
+    found = quality.train(table.select("id", "text"), table.select("id", "quality"))
+    whole = quality.fit_ranking(np.array([quality.text_features(t) for t in texts]), good)
+    assert quality.labelled_features(table, table.select("id", "quality")).count() == len(texts)
+    assert np.allclose(found.weights, whole.weights, rtol=1e-6, atol=1e-6) and abs(found.cut - whole.cut) < 1e-2
+
+
+def test_sums_over_texts_hold_the_loss_of_all_pairs():
+    draw = np.random.default_rng(5)
+    x, good, weights = draw.random((40, 3)), draw.random(40) < 0.4, np.array([1.0, -2.0, 0.5])
+    pairs = [np.exp((b - g) @ weights) for g in x[good] for b in x[~good]]
+    assert np.isclose(np.prod(quality.pair_sums(x, good, weights)[:, 0, 0]), sum(pairs))
+
+
 def test_near_duplicates_share_a_class(docs):
     classes = {r.id: r.class_id for r in order_minhash.duplicate_classes(docs).collect()}
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 4}
