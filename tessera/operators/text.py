@@ -11,12 +11,15 @@ counting shuffle for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.tokens import WORD_PATTERN, kept_tokens, tokens
 from tessera.operators.topn import rank_within, top_n
 
+# Words whose number of documents is sent to every task.
+COMMON_WORDS = 100_000
+
 
 def corpus_tokens(
     lines: DataFrame,
@@ -118,15 +121,26 @@ def document_keywords(
     ``tf * ln(N / df)``, with N the documents that hold a kept token and df those that hold
     the word. Ties go to the word first in order. Documents without a kept token have no row.
 
-    A document's words are counted inside the task that reads it; afterwards only distinct
-    words travel, each with its count.
+    All words of a document are brought to one task first, and stay there. Most of them are
+    among the ``COMMON_WORDS``, whose ``df`` every task gets. Of those only a document's best
+    ``n`` can matter; they and its rarer words alone travel to be scored.
     """
-    words = docs.select(id_col, kept_tokens(text_col, min_word_length).alias("_words"))
+    # Words take many times more room as rows, so these partitions are not to be merged.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = docs.select(id_col, kept_tokens(text_col, min_word_length).alias("_words")).repartition(parts, id_col)
     words = words.select(id_col, F.size("_words").alias("_tokens"), F.explode("_words").alias("word"))
     counts = words.groupBy(id_col, "_tokens", "word").agg(F.count(F.lit(1)).alias("count"))
-    known = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
-    total = counts.agg(F.count_distinct(id_col)).scalar()
+    known = counts.filter(F.col("word").isNotNull()).groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    total = words.agg(F.count_distinct(id_col)).scalar()
+    common = top_n(known, [F.desc("_df"), F.asc("word")], COMMON_WORDS).withColumnRenamed("_df", "_common_df")
     tf = F.col("count") / F.col("_tokens")
-    scored = counts.join(known, "word").select(id_col, "word", "count", tf.alias("tf"), (tf * F.ln(total / F.col("_df"))).alias("score"))
+
+    def score(df: str) -> Column:
+        return tf * F.ln(total / F.col(df))
+
+    place = F.row_number().over(Window.partitionBy(id_col, F.isnull("_common_df")).orderBy(F.desc(score("_common_df")), "word"))
+    best = counts.join(F.broadcast(common), "word", "left").withColumn("_place", place)
+    best = best.filter(F.isnull("_common_df") | (F.col("_place") <= n)).select(id_col, "_tokens", "word", "count")
+    scored = best.join(known, "word").select(id_col, "word", "count", tf.alias("tf"), score("_df").alias("score"))
     ranked = rank_within(scored, [id_col], [F.desc("score"), F.asc("word")], n)
     return ranked.select(id_col, "rank", "word", "count", "tf", "score")

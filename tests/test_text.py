@@ -131,3 +131,14 @@ def test_keywords_of_small_documents(spark):
     got = spark_rows(text.document_keywords(spark.createDataFrame(docs, "doc_id long, text string"), 1))
     # "tree" is in all three documents that have words long enough, so it says nothing.
     assert_same_rows(got, [(1, 1, "house", 1, 1 / 3, math.log(3) / 3), (2, 1, "tree", 1, 1.0, 0.0), (5, 1, "tree", 1, 1.0, 0.0)])
+
+
+def test_keywords_with_any_number_of_common_words(spark, monkeypatch):
+    # Made-up documents: 40 words that all have, one that two have, one of their own.
+    docs = [(i, " ".join([*(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(40)), f"pair{chr(97 + i // 2)}x", f"solo{chr(97 + i)}"])) for i in range(20)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    whole = sorted(spark_rows(text.document_keywords(table, 3)))
+    assert [r[2][:4] for r in whole[:3]] == ["solo", "pair", "comm"]
+    for common in (1, 40, 45):
+        monkeypatch.setattr(text, "COMMON_WORDS", common)
+        assert sorted(spark_rows(text.document_keywords(table, 3))) == whole
