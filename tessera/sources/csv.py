@@ -75,11 +75,13 @@ def write_csv(
     single_file: bool = False,
     encoding: str = "UTF-8",
     null_value: str = "",
+    rows_per_file: int = 0,
 ) -> None:
     """Write ``df`` as CSV with a header into the new folder ``path``.
 
     Fails if ``path`` already holds data (nothing is ever deleted);
-    ``single_file`` writes one file through one task, for small reports.
+    ``single_file`` writes one file through one task, for small reports. A file gets at
+    most ``rows_per_file`` rows, 0 meaning any number.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -88,6 +90,7 @@ def write_csv(
         .option("escape", '"')
         .option("nullValue", null_value)
         .option("encoding", encoding)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
