@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tessera.operators.topn import rank_within
 
 # Products of one basket that a single task pairs with each other.
 BASKET_BLOCK = 1_000
+# Parts of the products whose pairs are counted apart, so that a task holds the pairs of one part.
+PARTS = 4
 
 
 def pair_counts(items: DataFrame, basket: str, item: str, block: int = BASKET_BLOCK) -> DataFrame:
@@ -16,7 +20,8 @@ def pair_counts(items: DataFrame, basket: str, item: str, block: int = BASKET_BL
 
     ``items`` holds distinct (basket, item) rows. A basket with more than ``block`` items is
     dealt to a grid of blocks, so that many tasks share its pairs. Pairs are counted inside
-    each task before the shuffle, so a very common pair sends one row per task.
+    each task before the shuffle, so a very common pair sends one row per task. A task counts
+    the pairs of one part of the first items only, which keeps its table of counts small.
     """
     sizes = items.groupBy(basket).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).filter("blocks > 1")
     dealt = items.join(sizes, basket, "left").select(
@@ -27,7 +32,8 @@ def pair_counts(items: DataFrame, basket: str, item: str, block: int = BASKET_BL
     )
     first = dealt.select("basket", F.col("own").alias("row"), F.col("other").alias("column"), F.col("item").alias("first"))
     second = dealt.select("basket", F.col("other").alias("row"), F.col("own").alias("column"), F.col("item").alias("second"))
-    met = first.join(second, ["basket", "row", "column"]).filter("first < second")
+    part = F.pmod(F.xxhash64(F.lit(1), "first"), F.lit(PARTS))
+    met = reduce(DataFrame.union, (first.filter(part == k).join(second, ["basket", "row", "column"]).filter("first < second") for k in range(PARTS)))
     return met.groupBy("first", "second").agg(F.count(F.lit(1)).alias("together"))
 
 
