@@ -214,19 +214,27 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"))
 
 
-def linked_texts(sketched: DataFrame) -> DataFrame:
+def linked_texts(sketched: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Links (a, b) between texts of a stored sketch table that join all similar texts sharing a sketch.
 
-    First the texts of every sketch are compared with the first one there, which joins the
-    many copies of a text. Where a sketch still has texts of several classes, those that share
-    a rare shingle are compared too.
+    First the texts of every sketch are compared with the one there that shares sketches with
+    most others, which joins the many copies of a text. Where a sketch still has texts of
+    several classes, those that share a rare shingle are compared too. ``among`` holds the ids
+    of the texts to link, if not all; the long lists of shingles stay in the stored table until
+    a small table of ids picks some of them.
     """
     spark = sketched.sparkSession
     workspace.ensure_checkpoint_dir(spark)
     base = workspace.run_dir(spark, "near_duplicate_pairs")
-    keyed = sketched.filter("size > 0").select("id", "size", F.explode(F.array_distinct("keys")).alias("key"))
-    first = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    keyed = keyed.join(first.select("key", "first"), "key").checkpoint()
+    keyed = sketched.filter("size > 0").select("id", "size", "keys")
+    keyed = keyed if among is None else keyed.join(among, "id", "left_semi")
+    keyed = keyed.select("id", "size", F.explode(F.array_distinct("keys")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    keyed = keyed.join(shared, "key")
+    met = keyed.groupBy("id").agg(F.sum("n").alias("met"))
+    keyed = keyed.select("key", "id", "size").join(met, "id").checkpoint()
+    first = keyed.groupBy("key").agg(F.min(F.struct(-F.col("met"), "id", "size")).alias("first"))
+    keyed = keyed.select("key", "id", "size").join(first, "key")
     close = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)
     met = keyed.filter((F.col("id") != F.col("first.id")) & close("size", "first.size"))
     links = _linked(met.select(F.col("first.id").alias("a"), F.col("id").alias("b")), sketched, f"{base}/first")
@@ -234,7 +242,8 @@ def linked_texts(sketched: DataFrame) -> DataFrame:
     classed = keyed.select("key", "id", "size").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
     texts = classed.join(mixed, "key", "left_semi").select("id", "size", "class").distinct()
-    pairs = rare_pairs(texts.join(sketched.select("id", "runs"), "id"))
+    write_parquet(texts, f"{base}/texts")
+    pairs = rare_pairs(read_parquet(spark, f"{base}/texts").join(sketched.select("id", "runs"), "id"))
     return links.union(_linked(pairs, sketched, f"{base}/rare"))
 
 
@@ -250,8 +259,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stored = read_parquet(spark, path)
     same = ["same", "size"]
     first = stored.filter("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
-    texts = stored.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    groups = components(linked_texts(texts), "a", "b").toDF("first", "group")
+    groups = components(linked_texts(stored, first.select(F.col("first").alias("id"))), "a", "b").toDF("first", "group")
     classed = first.join(groups, "first", "left").select(*same, F.coalesce("group", "first").alias("class_id"))
     known = stored.select("id", *same).join(classed, same, "left")
     return known.select("id", F.coalesce("class_id", "id").alias("class_id"))

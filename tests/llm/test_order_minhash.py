@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tessera.llm import order_minhash
+from tessera.llm.components import components
 from tests.compare import spark_rows
 from tests.conftest import tables_dir
 
@@ -64,3 +65,12 @@ def test_very_long_texts(spark):
     words = " ".join(f"w{i * i % 99991}" for i in range(120_000))
     rows = [(1, words), (2, words + " and more"), (3, words[: len(words) // 2])]
     assert dict(spark_rows(order_minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")))) == {1: 1, 2: 1, 3: 3}
+
+
+def test_links_the_texts_asked_for_only(spark):
+    words = [f"w{i * i % 997}" for i in range(90)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(1, 6)]
+    table = order_minhash.text_sketches(spark.createDataFrame(rows, "id bigint, text string"))
+    among = spark.createDataFrame([(i,) for i in (2, 3, 5)], "id bigint")
+    found = components(order_minhash.linked_texts(table, among), "a", "b")
+    assert dict(spark_rows(found)) == {2: 2, 3: 2, 5: 2}
