@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera import workspace
 from tessera.llm.batches import bound_batches, joined_bytes, text_slices
 from tessera.llm.components import components
+from tessera.llm.picking import part_by_keys
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 WORDS = 5
@@ -172,20 +173,21 @@ def similarities(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([alignment(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.float64())
 
 
+def _shingles_of(sketched: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
+    """(id, runs) of the texts whose ids are ``wanted``, and few others, so that a join shuffles no more lists than it needs."""
+    return part_by_keys(sketched.select("id", "runs"), [F.col("id")], wanted, [F.col(id_col)])[0]
+
+
 def _linked(pairs: DataFrame, sketched: DataFrame, path: str) -> DataFrame:
     """Those of the ``pairs`` (a, b) of ids whose texts are similar enough."""
-    # Stored, the pairs have a known size: where they are few, Spark sends them to the
-    # sketches, and only the shingles of texts to be compared are shuffled.
     write_parquet(pairs.distinct(), path)
     pairs = read_parquet(pairs.sparkSession, path)
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    runs = sketched.select("id", "runs").join(ends, "id", "left_semi")
     # A text that very many are compared with is copied to several tasks.
     tasks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("tasks"))
     copies = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
-    one = runs.toDF("a", "runs_a").join(tasks, "a").select("a", "runs_a", copies)
+    one = _shingles_of(sketched, pairs, "a").toDF("a", "runs_a").join(tasks, "a").select("a", "runs_a", copies)
     dealt = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"))
-    found = dealt.join(one, ["a", "task"]).join(runs.toDF("b", "runs_b"), "b")
+    found = dealt.join(one, ["a", "task"]).join(_shingles_of(sketched, pairs, "b").toDF("b", "runs_b"), "b")
     return found.filter(F.arrow_udf(similarities, "double")("runs_a", "runs_b") >= SIMILARITY).select("a", "b").checkpoint()
 
 
@@ -243,7 +245,8 @@ def linked_texts(sketched: DataFrame, among: DataFrame | None = None) -> DataFra
     mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
     texts = classed.join(mixed, "key", "left_semi").select("id", "size", "class").distinct()
     write_parquet(texts, f"{base}/texts")
-    pairs = rare_pairs(read_parquet(spark, f"{base}/texts").join(sketched.select("id", "runs"), "id"))
+    texts = read_parquet(spark, f"{base}/texts")
+    pairs = rare_pairs(texts.join(_shingles_of(sketched, texts, "id"), "id"))
     return links.union(_linked(pairs, sketched, f"{base}/rare"))
 
 
