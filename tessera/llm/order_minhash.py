@@ -280,4 +280,9 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     Rows with a NULL ``doc_id`` are all kept, as nothing tells them apart.
     """
     classes = duplicate_classes(docs).groupBy("id").agg(F.max(F.col("id") == F.col("class_id")).alias("kept"))
-    return docs.join(classes.filter("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    path = f"{workspace.run_dir(docs.sparkSession, 'near_duplicates')}/removed"
+    write_parquet(classes.filter("not kept").select(F.col("id").alias("doc_id")), path)
+    removed = read_parquet(docs.sparkSession, path)
+    # Most texts are no copies; they need no join and are not shuffled.
+    some, others = part_by_keys(docs, [F.col("doc_id").cast("bigint")], removed, [F.col("doc_id")])
+    return some.join(removed, "doc_id", "left_anti").unionByName(others)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import workspace
+from tessera.llm.picking import part_by_keys
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
 KINDS = ("email", "ip", "card", "phone")
@@ -188,8 +189,11 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text")))
     keyed = docs.withColumn("_version", F.xxhash64("text"))
-    spans = spans_by_text(docs).toDF("_doc_id", "_version_found", "_spans")
-    same = keyed["doc_id"].eqNullSafe(spans["_doc_id"]) & (keyed["_version"] == spans["_version_found"])
-    joined = keyed.join(spans, same, "left")
+    path = f"{workspace.run_dir(docs.sparkSession, 'private_data')}/spans"
+    write_parquet(spans_by_text(docs).toDF("_doc_id", "_version_found", "_spans"), path)
+    spans = read_parquet(docs.sparkSession, path)
+    # Texts without spans stay as they are; they need no join and are not shuffled.
+    some, others = part_by_keys(keyed, [F.col("doc_id"), F.col("_version")], spans, [F.col("_doc_id"), F.col("_version_found")])
+    same = some["doc_id"].eqNullSafe(spans["_doc_id"]) & (some["_version"] == spans["_version_found"])
     clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", empty, replace, rest))
-    return joined.withColumn("text", clean).select(*docs.columns)
+    return some.join(spans, same, "left").withColumn("text", clean).select(*docs.columns).union(others.select(*docs.columns))
