@@ -16,6 +16,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera import workspace
-from tessera.llm.batches import EncodedStrings, bound_batches
+from tessera.llm.batches import bound_batches
 from tessera.llm.ranking import hash_bucket, rank_within, seeded_order
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
@@ -35,11 +36,13 @@ END_OF_DOCUMENT = 1
 SHARES = (1.0, 0.75, 0.5, 0.25)
 # Python splits words at these control characters, the tokenizer doesn't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
+# Encodings that a worker process keeps, those used last; rare words would otherwise fill its memory.
+CACHED_STRINGS = 100_000
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 class WordEncoder:
-    """The ids of whole texts under a word-level BPE tokenizer file, each distinct word encoded once.
+    """The ids of whole texts under a word-level BPE tokenizer file, frequent words encoded once.
 
     Such a tokenizer lower-cases, drops white space and encodes every word alone, so the
     ids of a text are those of its words in order. Texts that hold one of the file's
@@ -62,8 +65,8 @@ class WordEncoder:
             letters = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
             others = [b for b in range(256) if b not in set(letters)]
             self.byte_names = {b: b for b in letters} | {b: 256 + i for i, b in enumerate(others)}
-            self.words = EncodedStrings(self._word)
-            self.chunks = EncodedStrings(self._chunk)
+            self.words = lru_cache(CACHED_STRINGS)(self._word)
+            self.chunks = lru_cache(CACHED_STRINGS)(self._chunk)
 
     def _word(self, word: str) -> bytes:
         named = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_names)
@@ -74,15 +77,14 @@ class WordEncoder:
         plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
         lower = plain.lower()
         if lower.isalpha():
-            return self.words[lower]
+            return self.words(lower)
         if lower[-1] in ".," and lower[:-1].isalpha():
-            return self.words[lower[:-1]] + self.words[lower[-1]]
-        return b"".join([self.words[w] for w in self.pattern.findall(lower)])
+            return self.words(lower[:-1]) + self.words(lower[-1])
+        return b"".join(map(self.words, self.pattern.findall(lower)))
 
     def encode(self, text: str) -> bytes:
         if self.by_word and not SEPARATORS.search(text) and not any(s in text for s in self.special):
-            chunks = self.chunks
-            return b"".join([chunks[c] for c in text.split()])
+            return b"".join(map(self.chunks, text.split()))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 

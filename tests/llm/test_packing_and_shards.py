@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -29,6 +30,20 @@ def test_ids_equal_the_tokenizers(definition):
         assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_rare_words_do_not_fill_the_memory(definition):
+    encoder = packing.WordEncoder(definition)
+    tracemalloc.start()
+    try:
+        held = []
+        for low in range(0, 300_000, 100_000):
+            for i in range(low, low + 100_000, 10_000):
+                encoder.encode(" ".join(f"{n:x}" for n in range(i, i + 10_000)))
+            held.append(tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert held[2] - held[0] < 10_000_000
+
+
 def test_every_piece_has_its_place(spark, definition):
     draw = random.Random(1)
     texts = [" ".join(draw.choices(["tree", "house", "walks"], k=draw.choice([3, 700, 5_000]))) for _ in range(60)]
