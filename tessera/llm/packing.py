@@ -14,9 +14,8 @@ import json
 import os
 import unicodedata
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tessera import workspace
-from tessera.llm.batches import bound_batches
+from tessera.llm.batches import bound_batches, text_slices
 from tessera.llm.ranking import hash_bucket, rank_within, seeded_order
 from tessera.sources.tables import read_parquet, read_table, write_parquet
 
@@ -35,9 +35,11 @@ END_OF_DOCUMENT = 1
 # How much of the fitted pattern counts is used.
 SHARES = (1.0, 0.75, 0.5, 0.25)
 # Python splits words at these control characters, the tokenizer doesn't.
-SEPARATORS = regex.compile("[\x1c-\x1f]")
-# Encodings that a worker process keeps, those used last; rare words would otherwise fill its memory.
-CACHED_STRINGS = 100_000
+SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]
+# A worker process forgets encodings not used lately once it has so many new ones; rare words would otherwise fill its memory.
+CACHED_STRINGS = 80_000
+# Text whose new words are encoded together.
+SLICE_BYTES = 1 << 18
 PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -45,8 +47,9 @@ class WordEncoder:
     """The ids of whole texts under a word-level BPE tokenizer file, frequent words encoded once.
 
     Such a tokenizer lower-cases, drops white space and encodes every word alone, so the
-    ids of a text are those of its words in order. Texts that hold one of the file's
-    special tokens, and files of another make, go through the tokenizer as a whole.
+    ids of a text are those of its words in order. New words go through the tokenizer's model
+    together; the last token of each is marked, which tells their ids apart. Texts that hold one
+    of the file's special tokens, and files of another make, go through the tokenizer as a whole.
     """
 
     def __init__(self, definition: str):
@@ -54,39 +57,75 @@ class WordEncoder:
         parts = json.loads(definition)
         steps = [s["type"] for s in (parts.get("normalizer") or {}).get("normalizers", [])]
         split = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        suffix = parts["model"].get("end_of_word_suffix")
         self.by_word = (
             steps == ["NFC", "Replace", "Lowercase"]
             and [s["type"] for s in split] == ["Split", "ByteLevel"]
             and split[0]["behavior"] == "Removed"
+            and bool(suffix)
         )
-        self.special = [t["content"] for t in parts["added_tokens"]]
+        self.unsplit = [t["content"] for t in parts["added_tokens"]] + SEPARATORS
         if self.by_word:
             self.pattern = regex.compile(split[0]["pattern"]["Regex"])
             letters = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
             others = [b for b in range(256) if b not in set(letters)]
             self.byte_names = {b: b for b in letters} | {b: 256 + i for i, b in enumerate(others)}
-            self.words = lru_cache(CACHED_STRINGS)(self._word)
-            self.chunks = lru_cache(CACHED_STRINGS)(self._chunk)
-
-    def _word(self, word: str) -> bytes:
-        named = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_names)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(named)]).tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        # Lower-casing letter by letter, as the tokenizer does, has no final form of sigma.
-        plain = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-        lower = plain.lower()
-        if lower.isalpha():
-            return self.words(lower)
-        if lower[-1] in ".," and lower[:-1].isalpha():
-            return self.words(lower[:-1]) + self.words(lower[-1])
-        return b"".join(map(self.words, self.pattern.findall(lower)))
+            self.words = Tokenizer(self.tokenizer.model)
+            self.words.pre_tokenizer = CharDelimiterSplit(" ")
+            vocabulary = parts["model"]["vocab"]
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            # Ids by word or chunk of text: those used lately, and those used before them.
+            self.recent: dict[str, bytes] = {}
+            self.before: dict[str, bytes] = {}
+
+    def _unknown(self, strings: set[str]) -> set[str]:
+        """The ``strings`` without ids yet; those of the others are in ``recent`` afterwards."""
+        new = strings.difference(self.recent)
+        known = {s: self.before[s] for s in new if s in self.before}
+        self.recent.update(known)
+        return new.difference(known)
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Have the ids of all ``chunks`` of text in ``recent``."""
+        if len(self.recent) >= CACHED_STRINGS:
+            self.before, self.recent = self.recent, {}
+        new = self._unknown(chunks)
+        words = set(filter(str.isalpha, new))
+        mixed = new - words
+        parts = [(c[:-1], c[-1]) if c[-1] in ".," and c[:-1].isalpha() else self.pattern.findall(c) for c in mixed]
+        words |= self._unknown(set(chain.from_iterable(parts)))
+        self._encode_words(list(words))
+        known = self.recent.__getitem__
+        self.recent.update(zip(mixed, [b"".join(map(known, p)) for p in parts]))
+
+    def _encode_words(self, words: list[str]) -> None:
+        named = " ".join([w if w.isascii() else w.encode().decode("latin-1").translate(self.byte_names) for w in words])
+        ids = np.array(self.words.encode_batch_fast([named], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self.recent.update(zip(words, [data[low:high] for low, high in zip([0, *ends], ends)], strict=True))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text, as little-endian unsigned 32-bit numbers."""
+        chunks: list[list[str] | None] = []
+        for text in texts:
+            if not self.by_word or any(s in text for s in self.unsplit):
+                chunks.append(None)
+                continue
+            # Lower-casing letter by letter, as the tokenizer does, has no final form of sigma.
+            plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            chunks.append(plain.lower().split())
+        if self.by_word:
+            self._learn(set().union(*filter(None, chunks)))
+        return [self._encode_whole(t) if c is None else b"".join(map(self.recent.__getitem__, c)) for t, c in zip(texts, chunks)]
 
-    def encode(self, text: str) -> bytes:
-        if self.by_word and not SEPARATORS.search(text) and not any(s in text for s in self.special):
-            return b"".join(map(self.chunks, text.split()))
+    def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def encode(self, text: str) -> bytes:
+        return self.encode_all([text])[0]
+
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -118,8 +157,9 @@ def token_pieces(
         encoder = _encoder(shared.value)
         for batch in batches:
             columns: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                data = encoder.encode(text.as_py() or "") + end
+            slices = (encoder.encode_all([t or "" for t in part.to_pylist()]) for part in text_slices(batch.column(1), SLICE_BYTES))
+            for doc_id, encoded in zip(batch.column(0), chain.from_iterable(slices)):
+                data = encoded + end
                 for piece, low in enumerate(range(0, len(data), step)):
                     ids = data[low : low + step]
                     values = (doc_id.as_py(), piece, low // 4, len(ids) // 4, zlib.crc32(ids))

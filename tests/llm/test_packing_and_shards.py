@@ -30,6 +30,18 @@ def test_ids_equal_the_tokenizers(definition):
         assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_new_words_are_encoded_together(definition, monkeypatch):
+    encoder = packing.WordEncoder(definition)
+    calls, encode_words = [], encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: (calls.append(sorted(words)), encode_words(words)))
+    texts = ["Tree, house.", "", "the house's trée", "<|endoftext|> tree", "Tree"]
+    plain = Tokenizer.from_str(definition)
+    for _ in range(2):
+        made = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode_all(texts)]
+        assert made == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert calls == [sorted([",", ".", "'s", "house", "the", "tree", "trée"]), []]
+
+
 def test_rare_words_do_not_fill_the_memory(definition):
     encoder = packing.WordEncoder(definition)
     tracemalloc.start()
