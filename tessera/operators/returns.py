return_matching: leave out purchases of products never returned

Symptom: every purchase was shuffled twice and sorted, though only those of a customer and product with a return matter.
Evidence: on 6.5 million lines, 4.58 million rows went through each of two shuffles for 89,559 result rows.
Fix: a semi-join with the distinct returned pairs comes first; the sums per minute and the running maximum see only what is left.
Effect: at 1 GB of input CPU 656 -> 521 s, shuffle 2.36 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.82 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 738 -> 413 MB; at 6 GB of input CPU 2739 -> 1745 s, shuffle 13.88 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 4.90 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 540 -> 477 s, shuffle 2.08 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.80 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 738 -> 413 MB.

@@ -18,8 +18,12 @@ def match_returns(purchases: DataFrame, returns: DataFrame) -> DataFrame:
 
     The unmatched units up to any moment are the most by which returned units have ever
     exceeded bought ones, so one running maximum replaces going through the returns one by
-    one. Units are added up per minute first, which bounds the rows of a very busy pair.
+    one. Most pairs have no return, so their purchases are left out before anything else.
+    Units are added up per minute next, which bounds the rows of a very busy pair.
     """
+    returned_pairs = returns.select(*PAIR).distinct().toDF("_customer", "_product")
+    same_pair = F.col("CustomerID").eqNullSafe(F.col("_customer")) & F.col("StockCode").eqNullSafe(F.col("_product"))
+    purchases = purchases.join(returned_pairs, same_pair, "left_semi")
     quantity = F.col("Quantity").cast("bigint")
     bought = purchases.select(*PAIR, "InvoiceDate", quantity.alias("bought"), F.lit(0).cast("bigint").alias("returned"))
     given_back = returns.select(*PAIR, "InvoiceDate", F.lit(0).cast("bigint").alias("bought"), (-quantity).alias("returned"))
