salary_snapshot_as_of: shuffle the batch rows of a load less often

Symptom: loading the salary table shuffled its rows many times over.
Evidence: 189 MB shuffled for a 5.5 MB workbook table, most of it while batches are folded into the table.
Fix: one minimum per key tells inserts from later changes, so only later rows are counted and sorted; the short list of batch numbers is broadcast instead of the rows being shuffled to it.
Effect: at 1 GB of input CPU 404 -> 386 s, shuffle 1.97 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.46 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 252 MB; at 6 GB of input CPU 1264 -> 1066 s, shuffle 11.47 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.62 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 367 -> 372 s, shuffle 1.73 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 252 MB.

@@ -286,7 +286,8 @@ class VersionedTable:
         ids = self.spark.createDataFrame(
             [(*lab, last_id + i) for i, (lab, _) in enumerate(pending, start=1)], label_schema
         )
-        batch_rows = rows.join(ids, list(self.label_cols), "inner").select(
+        # One small row per batch: without the hint Spark takes it for the larger side and moves ``rows``.
+        batch_rows = rows.join(F.broadcast(ids), list(self.label_cols), "inner").select(
             *self.columns, "batch_id"
         )
         where = None
@@ -344,40 +345,25 @@ class VersionedTable:
         keys = list(self.keys)
         present = keys_present(keys)
         keyed = batch_rows.filter(present)
-        events = keyed.groupBy(*keys, "batch_id").agg(
-            F.count(F.lit(1)).alias("_copies"),
-            *[F.first(c).alias(f"_new_{c}") for c in self.set_cols],
-        )
-        order = Window.partitionBy(*keys).orderBy("batch_id")
-        if base is not None:
-            existing = base.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_existing"))
-            events = events.join(existing, keys, "left")
-        else:
-            events = events.withColumn("_existing", F.lit(None).cast("long"))
-        kinds = events.withColumn("_first", F.row_number().over(order) == 1).withColumn(
-            "_kind",
-            F.when(F.col("_existing").isNull() & F.col("_first"), F.lit("insert"))
-            .when(F.col("_copies") == 1, F.lit("update"))
-            .otherwise(F.lit("quarantine")),
-        )
-        tagged = keyed.join(
-            kinds.filter(F.col("_kind") != "update").select(*keys, "batch_id", "_kind"),
-            [*keys, "batch_id"],
-            "inner",
-        )
-        inserted = tagged.filter(F.col("_kind") == "insert")
-        held = tagged.filter(F.col("_kind") == "quarantine")
         free = batch_rows.filter(~present)
+        kept_cols = [c for c in self.columns if c not in self.set_cols]
 
-        # Rows a later update rewrites: existing rows of the key, or the rows its insert added.
-        originals = inserted.select(*self.columns)
+        # A key's rows come from one version: 0 if it is in the table already, else its first batch.
+        originals = keyed.select(*kept_cols, F.col("batch_id").alias("_origin"))
         if base is not None:
-            originals = base.filter(present).select(*self.columns).unionByName(originals)
-        updates = kinds.filter(F.col("_kind") == "update").select(
-            *keys, "batch_id", *[F.col(f"_new_{c}").alias(c) for c in self.set_cols]
-        )
-        kept_cols = [c for c in self.columns if c not in self.set_cols]
-        rewritten = originals.select(*kept_cols).join(updates, keys, "inner")
+            stored = base.filter(present).select(*kept_cols, F.lit(0).cast("long").alias("_origin"))
+            originals = stored.unionByName(originals)
+        origins = originals.groupBy(*keys).agg(F.min("_origin").alias("_origin"))
+        tagged = keyed.join(origins, keys, "inner")
+        inserted = tagged.filter(F.col("batch_id") == F.col("_origin"))
+
+        # A later batch rewrites the key's rows if it has one row for the key. Dealt anew, its rows
+        # are sorted in tasks of their own, not in the memory of the join before.
+        later = tagged.filter(F.col("batch_id") > F.col("_origin")).repartition(*keys, "batch_id")
+        later = later.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*keys, "batch_id")))
+        held = later.filter(F.col("_copies") > 1)
+        updates = later.filter(F.col("_copies") == 1).select(*keys, "_origin", "batch_id", *self.set_cols)
+        rewritten = originals.join(updates, [*keys, "_origin"], "inner")
 
         def shaped(df: DataFrame, kind: str) -> DataFrame:
             return df.withColumn("change_type", F.lit(kind)).select(*self.columns, "batch_id", "change_type")

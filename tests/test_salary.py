@@ -14,6 +14,7 @@ from tessera.plans import salary as salary_plans
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import tables_dir
 from tests.salary_model import load, merge
+from tests.test_plans import plan
 
 
 def _accepted_rows(sf):
@@ -257,3 +258,31 @@ def test_salary_history_runs_again_on_its_own_table(spark, scratch):
     again = salary_plans.run_salary_history(raw, f"{scratch}/again").table
     assert_same_rows(spark_rows(again.read()), before)
     assert again.history().count() == first.history().count()
+
+
+def test_rows_get_their_batch_number_without_a_shuffle(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("A", 1, 1990, 1991, "X", "Xs", "w")], "player_name string, salary long, season_start int, season_end int, team string, team_full_name string, workbook string")
+    table, fold, numbered = salary_plans.salary_table(spark, f"{scratch}/numbered"), VersionedTable._fold, []
+    monkeypatch.setattr(VersionedTable, "_fold", lambda self, base, batch: numbered.append(plan(batch)) or fold(self, base, batch))
+    table.apply_batches(rows)
+    assert "BroadcastHashJoin" in numbered[0] and "hashpartitioning" not in numbered[0]
+
+
+def test_an_update_keeps_columns_that_it_does_not_set(spark, scratch):
+    # Made-up rows: id, team, pay, desk, batch. A desk is given once and stays.
+    rows = [
+        (1, "X", 10, "d1", 1), (1, "X", 11, "d2", 1), (2, None, 5, "d3", 1), (3, "X", 7, "d4", 1),
+        (1, "X", 20, "d5", 2), (2, None, 6, "d6", 2), (3, "X", 8, "d7", 2), (3, "X", 9, "d8", 2), (4, "Y", 1, "d9", 2),
+        (1, "X", 30, None, 3), (3, "X", None, "d0", 3), (4, "Y", 2, "d9", 3),
+    ]
+    schema = "id int, team string, pay int, desk string, batch int"
+    expected = [(1, "X", 30, "d1"), (1, "X", 30, "d2"), (2, None, 5, "d3"), (2, None, 6, "d6"), (3, "X", None, "d4"), (4, "Y", 2, "d9")]
+    for sittings in (1, 3):
+        source = spark.createDataFrame(rows, schema)
+        table = VersionedTable(
+            spark, f"{scratch}/{sittings}", source.drop("batch").schema, ["id", "team"], ["pay"], ["batch"], [source.schema["batch"].dataType], "id"
+        )
+        for _ in range(sittings):
+            table.apply_batches(source, max_batches=3 // sittings)
+        assert_same_rows(spark_rows(table.read()), expected)
+        assert_same_rows(spark_rows(table.quarantined().select("pay", "batch_id")), [(8, 2), (9, 2)])
